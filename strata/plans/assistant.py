@@ -63,13 +63,15 @@ def tool_usage_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flattened_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Flattened records written once to the checkpoint folder.
+    """Flattened records written once as a table in the shared folder.
 
     The chart and merge jobs read the records several times (per-run key
-    choices, then the records themselves); checkpointing parses each logged
+    choices, then the records themselves); writing them parses each logged
     result once and cuts the lineage before those branches.
     """
-    return flatten_tool_results(spark, folder).checkpoint()
+    from strata.plans.pipeline import run_store
+
+    return run_store(spark).materialize(flatten_tool_results(spark, folder), "work", "tool_records")
 
 
 def chart_time_series_data(spark: SparkSession, folder: str) -> DataFrame:

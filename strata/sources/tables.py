@@ -42,14 +42,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than that.
+
+    A Parquet file is split by row groups, so a small table written as one
+    row group is read by a single task and every per-row parse before the
+    first shuffle would run on one core.  Large inputs already have more
+    splits than cores and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch scan of one raw Parquet table from ``folder``.
+    """Batch scan of one raw Parquet table from ``folder``, spread over the cores.
 
     Column pruning and filter pushdown reach the Parquet reader because the
-    scan stays a plain ``spark.read.parquet``.
+    scan stays a plain ``spark.read.parquet`` below the repartition.
     """
     use_utc(spark)
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -108,9 +120,3 @@ class LayeredStore:
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
-
-    def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        return p.getFileSystem(hconf).exists(p)
