@@ -55,26 +55,34 @@ def _with_multiplicity(df: DataFrame) -> DataFrame:
 def repeated_order_ids(raw_orders: DataFrame) -> DataFrame:
     """Order ids delivered two or more times, and whether all copies agree.
 
-    The copies agree when the least and greatest (customer, amount, status,
-    date text) tuples are equal under NULL-safe comparison, in which NaN
-    equals NaN.
+    Copies agree when the id has a single distinct (customer, amount,
+    status, date text) version; Spark's grouping treats NULL as equal to
+    NULL and NaN as equal to NaN.  Both steps are hash aggregations with
+    map-side partial aggregation, so a much-repeated id is combined before
+    it reaches the network.
     """
-    payload = F.struct("customer_id", "amount", "status", "order_dt")
-    return (
+    versions = (
         raw_orders.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
+        .groupBy("order_id", "customer_id", "amount", "status", "order_dt")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("loaded_at").alias("_first"),
+            F.max("loaded_at").alias("_last"),
+        )
+    )
+    return (
+        versions.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.min(payload).alias("_lo"),
-            F.max(payload).alias("_hi"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
+            F.sum("_n").alias("row_count"),
+            F.count(F.lit(1)).alias("_versions"),
+            F.min("_first").alias("first_loaded_at"),
+            F.max("_last").alias("last_loaded_at"),
         )
         .filter(F.col("row_count") >= 2)
         .select(
             "order_id",
             "row_count",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+            (F.col("_versions") == 1).alias("identical"),
             "first_loaded_at",
             "last_loaded_at",
         )
