@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import VALID_AMOUNT_RULE, valid_amount
-from strata.operators import approx, history, layers, quality, rules, semantic, serving
+from strata.operators import approx, history, layers, quality, rules, semantic, serving, trends
 from strata.session import shared_dir
 from strata.sources.tables import DIAMOND, GOLD, SILVER, LayeredStore, read_table
 
@@ -234,3 +234,18 @@ def semantic_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def declared_avg_aov_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return semantic.declared_avg_by(_sem(spark, folder), "country")
+
+
+# --- trend and mix views --------------------------------------------------------
+
+
+def regional_aov_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.regional_aov_month_over_month(_regional(spark, folder))
+
+
+def order_status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.order_status_mix_by_month(lazy_layers(spark, folder)["fct_orders"])
+
+
+def customer_order_recency(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.customer_order_recency(lazy_layers(spark, folder)["fct_orders_extended"])

@@ -248,3 +248,29 @@ FROM sem WHERE year(order_month) = 2025 GROUP BY country"""
 
 DECLARED_AVG_AOV_BY_COUNTRY_SQL = LAYERS_CTE_SQL + """
 SELECT country, COUNT(*) AS rows, AVG(avg_order_value) AS avg_order_value FROM sem GROUP BY country"""
+
+REGIONAL_AOV_MONTH_OVER_MONTH_SQL = LAYERS_CTE_SQL + """
+SELECT c.country, strftime(c.order_month, '%Y-%m') AS order_month, c.total_order_count, c.total_order_amount,
+  c.aov, p.aov AS prev_aov, round(c.aov - p.aov, 2) AS aov_change,
+  round((c.total_order_amount - p.total_order_amount) / NULLIF(p.total_order_amount, 0) * 100, 2) AS revenue_change_pct
+FROM regional c LEFT JOIN regional p
+  ON c.country IS NOT DISTINCT FROM p.country AND p.order_month = c.order_month - INTERVAL 1 MONTH
+WHERE c.order_month IS NOT NULL"""
+
+ORDER_STATUS_MIX_BY_MONTH_SQL = LAYERS_CTE_SQL + """,
+s AS (
+  SELECT strftime(order_date, '%Y-%m') AS order_month,
+    CASE WHEN trim(status) IS NULL OR trim(status) = '' THEN 'unknown' ELSE lower(trim(status)) END AS status,
+    COUNT(*) AS order_rows, SUM(amount) AS amount
+  FROM fct GROUP BY ALL
+)
+SELECT order_month, status, order_rows, amount,
+  round(order_rows / SUM(order_rows) OVER (PARTITION BY order_month), 6) AS share_of_month_rows
+FROM s"""
+
+CUSTOMER_ORDER_RECENCY_SQL = LAYERS_CTE_SQL + """
+SELECT customer_id, MAX(customer_name) AS customer_name, MAX(country) AS country,
+  MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date,
+  CAST(COUNT(DISTINCT strftime(order_date, '%Y-%m')) AS INTEGER) AS active_months,
+  COUNT(*) AS order_rows, SUM(amount) AS total_order_amount
+FROM ext WHERE customer_id IS NOT NULL GROUP BY customer_id"""

@@ -39,6 +39,9 @@ CASES = [
     (pipeline.customers_over_threshold, sql.CUSTOMERS_OVER_THRESHOLD_SQL),
     (pipeline.semantic_metric_rollup, sql.SEMANTIC_METRIC_ROLLUP_SQL),
     (pipeline.declared_avg_aov_by_country, sql.DECLARED_AVG_AOV_BY_COUNTRY_SQL),
+    (pipeline.regional_aov_month_over_month, sql.REGIONAL_AOV_MONTH_OVER_MONTH_SQL),
+    (pipeline.order_status_mix_by_month, sql.ORDER_STATUS_MIX_BY_MONTH_SQL),
+    (pipeline.customer_order_recency, sql.CUSTOMER_ORDER_RECENCY_SQL),
 ]
 
 
