@@ -103,22 +103,36 @@ def drain_fct_orders_extended(spark: SparkSession, store: LayeredStore) -> DataF
     return store.read(SILVER, "fct_orders_extended")
 
 
+MONTH_PARTITION = ("order_month",)
+
+
 def recompute_gold_and_diamond(store: LayeredStore) -> dict[str, DataFrame]:
+    """Rebuild gold and diamond from the accumulated extended facts, partitioned by month.
+
+    Serving filters on months carry a range predicate on ``order_month``, so
+    against these tables they read only the matching month folders.
+    """
     ext = store.read(SILVER, "fct_orders_extended")
     gold = store.materialize(
-        layers.agg_customer_monthly_stats(ext), GOLD, "agg_customer_monthly_stats", layers.GOLD_COMMENT
+        layers.agg_customer_monthly_stats(ext),
+        GOLD,
+        "agg_customer_monthly_stats",
+        layers.GOLD_COMMENT,
+        MONTH_PARTITION,
     )
     sem = store.materialize(
         layers.sem_customer_transaction_summary(gold),
         DIAMOND,
         "sem_customer_transaction_summary",
         layers.SEM_CUSTOMER_COMMENT,
+        MONTH_PARTITION,
     )
     regional = store.materialize(
         layers.sem_regional_monthly_aov(gold),
         DIAMOND,
         "sem_regional_monthly_aov",
         layers.SEM_REGIONAL_COMMENT,
+        MONTH_PARTITION,
     )
     return {
         "agg_customer_monthly_stats": gold,

@@ -107,12 +107,24 @@ class LayeredStore:
         spark.sql(f"REFRESH TABLE {layer}.{table}")
 
     def materialize(
-        self, df: DataFrame, layer: str, table: str, comment: str | None = None
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        comment: str | None = None,
+        partition_by: tuple[str, ...] = (),
     ) -> DataFrame:
-        """Create or replace a table with its description; returns a scan of it."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        """Create or replace a table with its description; returns a scan of it.
+
+        ``partition_by`` writes one folder per value (month-partitioned gold
+        and diamond tables let month filters skip whole folders).
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(layer, table))
         self._register(layer, table, comment)
-        return self.read(layer, table)
+        return self.read(layer, table).select(*df.columns)
 
     def register(self, layer: str, table: str, comment: str | None = None) -> None:
         """Register a folder written by a stream as a catalog table."""
