@@ -82,11 +82,20 @@ class LayeredStore:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def _register(self, layer: str, table: str, comment: str | None) -> None:
+    def _register(self, layer: str, table: str, comment: str | None, partitioned: bool = False) -> None:
+        """Point the catalog entry ``layer.table`` at the table's folder.
+
+        Entries are external (dropping one never deletes data).  A partitioned
+        table's entry is re-created and its partitions recovered on every
+        publish, so months that disappeared are not left behind.
+        """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         spark.catalog.refreshByPath(self.path(layer, table))
         exists = spark.catalog.tableExists(f"{layer}.{table}")
+        if exists and partitioned:
+            spark.sql(f"DROP TABLE {layer}.{table}")
+            exists = False
         if exists:
             location = [
                 r.data_type
@@ -101,6 +110,8 @@ class LayeredStore:
                 f"CREATE TABLE {layer}.{table} USING parquet "
                 f"LOCATION '{self.path(layer, table)}'"
             )
+        if partitioned:
+            spark.sql(f"ALTER TABLE {layer}.{table} RECOVER PARTITIONS")
         if comment:
             quoted = comment.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"COMMENT ON TABLE {layer}.{table} IS '{quoted}'")
@@ -123,7 +134,7 @@ class LayeredStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
-        self._register(layer, table, comment)
+        self._register(layer, table, comment, partitioned=bool(partition_by))
         return self.read(layer, table).select(*df.columns)
 
     def register(self, layer: str, table: str, comment: str | None = None) -> None:
