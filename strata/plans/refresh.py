@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.operators import layers
+from strata.plans.pipeline import run_store
 from strata.sources.tables import (
     DIAMOND,
     GOLD,
     RAW_ORDER_SCHEMA,
     SILVER,
     LayeredStore,
+    read_table,
 )
 from strata.streaming import orders as S
 
@@ -186,21 +188,13 @@ __all__ = [
 # --- jobs over a raw-table folder -----------------------------------------------
 
 
-def _store(spark: SparkSession) -> LayeredStore:
-    from strata.plans.pipeline import run_store
-
-    return run_store(spark)
-
-
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    from strata.sources.tables import read_table
-
     return read_table(spark, folder, "raw_customer_profile")
 
 
 def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh all six tables from the raw folder; returns the regional AOV table."""
-    store = _store(spark)
+    store = run_store(spark)
     return refresh_layers(spark, _profiles(spark, folder), raw_order_feed(folder), store)[
         "sem_regional_monthly_aov"
     ]
@@ -208,12 +202,12 @@ def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_orders_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """silver.fct_orders maintained incrementally from the bronze feed."""
-    return drain_fct_orders(spark, raw_order_feed(folder), _store(spark))
+    return drain_fct_orders(spark, raw_order_feed(folder), run_store(spark))
 
 
 def fct_orders_extended_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """silver.fct_orders_extended maintained incrementally with the current dimension."""
-    store = _store(spark)
+    store = run_store(spark)
     rebuild_dim_customers(spark, _profiles(spark, folder), store)
     drain_fct_orders(spark, raw_order_feed(folder), store)
     return drain_fct_orders_extended(spark, store)
@@ -221,7 +215,7 @@ def fct_orders_extended_stream_job(spark: SparkSession, folder: str) -> DataFram
 
 def stream_customer_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Gold statistics kept current by a stateful streaming aggregate."""
-    store = _store(spark)
+    store = run_store(spark)
     rebuild_dim_customers(spark, _profiles(spark, folder), store)
     drain_fct_orders(spark, raw_order_feed(folder), store)
     drain_fct_orders_extended(spark, store)
@@ -230,4 +224,4 @@ def stream_customer_monthly_stats(spark: SparkSession, folder: str) -> DataFrame
 
 def daily_feed_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Feed volume and rule drops per arrival day, aggregated as the feed streams."""
-    return stream_daily_feed_volume(spark, raw_order_feed(folder), _store(spark))
+    return stream_daily_feed_volume(spark, raw_order_feed(folder), run_store(spark))
