@@ -15,7 +15,9 @@ Scale notes
   under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
   the real size after the dimension's shuffle) and falls back to a
   sort-merge join beyond it.  A hot customer on the order side is split by
-  adaptive skew-join handling; the dimension side holds one row per key.
+  adaptive skew-join handling; given a list of hot customers, the join salts
+  them explicitly (``joins.salted_left_join``), which needs no run-time help.
+  The dimension side holds one row per key.
 * The gold and diamond aggregates are additive, so partial aggregation
   collapses hot keys on the map side before the shuffle.
 """
@@ -35,6 +37,7 @@ from strata.functions.cleaning import (
     standardize_country,
     valid_amount,
 )
+from strata.operators.joins import salted_left_join
 
 DIM_CUSTOMERS_COMMENT = (
     "Customer dimension: country names standardized, newest profile kept per customer"
@@ -98,9 +101,18 @@ def fct_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def fct_orders_extended(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Left equi-join of facts to the dimension; unmatched orders keep NULLs."""
+def fct_orders_extended(
+    orders: DataFrame, customers: DataFrame, hot_customers: DataFrame | None = None
+) -> DataFrame:
+    """Left equi-join of facts to the dimension; unmatched orders keep NULLs.
+
+    With ``hot_customers`` (a small table of customer ids, see
+    ``joins.frequent_keys``) those customers' orders are spread over salt
+    buckets instead of relying on run-time skew splitting alone.
+    """
     dim = customers.select("customer_id", "customer_name", "email", "country")
+    if hot_customers is not None:
+        return salted_left_join(orders, dim, "customer_id", hot_customers).select(*EXTENDED_COLUMNS)
     return orders.join(dim, on="customer_id", how="left").select(*EXTENDED_COLUMNS)
 
 

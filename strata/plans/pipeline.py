@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import VALID_AMOUNT_RULE, valid_amount
-from strata.operators import approx, history, layers, quality, rules, semantic, serving, trends
+from strata.operators import approx, history, joins, layers, quality, rules, semantic, serving, trends
 from strata.session import shared_dir
 from strata.sources.tables import DIAMOND, GOLD, SILVER, LayeredStore, read_table
 
@@ -60,9 +60,12 @@ def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_orders_extended(spark: SparkSession, folder: str) -> DataFrame:
-    lz = lazy_layers(spark, folder)
+    """The enriched fact, with customers holding 1% or more of the orders spread over salt buckets."""
+    profiles, orders = raw_inputs(spark, folder)
+    facts = layers.fct_orders(orders)
+    hot = joins.frequent_keys(facts, "customer_id")
     return run_store(spark).materialize(
-        lz["fct_orders_extended"],
+        layers.fct_orders_extended(facts, layers.dim_customers(profiles), hot),
         SILVER,
         "fct_orders_extended",
         layers.FCT_ORDERS_EXTENDED_COMMENT,

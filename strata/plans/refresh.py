@@ -22,7 +22,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from strata.operators import layers
+from strata.operators import joins, layers
 from strata.plans.pipeline import run_store
 from strata.sources.tables import (
     DIAMOND,
@@ -93,11 +93,16 @@ def rebuild_dim_customers(spark: SparkSession, profiles: DataFrame, store: Layer
 
 
 def drain_fct_orders_extended(spark: SparkSession, store: LayeredStore) -> DataFrame:
-    """Append new fact rows, enriched with the dimension as it stands now."""
+    """Append new fact rows, enriched with the dimension as it stands now.
+
+    Customers holding 1% or more of the facts so far are salted in the
+    stream-static join, so their new orders are spread over many tasks.
+    """
     facts = S.stream_scan(spark, store.path(SILVER, "fct_orders"), FCT_SCHEMA)
     customers = store.read(SILVER, "dim_customers")
+    hot = joins.frequent_keys(store.read(SILVER, "fct_orders"), "customer_id")
     S.append_to_folder(
-        S.fct_orders_extended_stream(facts, customers),
+        S.fct_orders_extended_stream(facts, customers, hot),
         store.path(SILVER, "fct_orders_extended"),
         store.checkpoint("fct_orders_extended"),
     )

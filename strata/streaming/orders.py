@@ -124,9 +124,11 @@ def fct_orders_stream(bronze: DataFrame) -> DataFrame:
     return layers.fct_orders(checked)
 
 
-def fct_orders_extended_stream(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def fct_orders_extended_stream(
+    facts: DataFrame, customers: DataFrame, hot_customers: DataFrame | None = None
+) -> DataFrame:
     """Stream-static left join: each micro-batch sees the dimension as it stands then."""
-    return layers.fct_orders_extended(facts, customers)
+    return layers.fct_orders_extended(facts, customers, hot_customers)
 
 
 def gold_stream(extended: DataFrame) -> DataFrame:

@@ -10,20 +10,13 @@ from strata.operators import layers
 from strata.plans.refresh import OrderFeed, refresh_layers, stream_daily_feed_volume, stream_gold
 from strata.sources.tables import LayeredStore, read_table
 from strata.streaming import orders as S
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
-def _rounded(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]
-    )
-
-
 def assert_same_multiset(a: DataFrame, b: DataFrame) -> None:
-    a, b = _rounded(a), _rounded(b.select(*a.columns))
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
-    assert b.exceptAll(a).count() == 0
+    """Equal as multisets; money may differ by a cent where summation order moves a half cent."""
+    assert_same_rows(a.collect(), b.select(*a.columns).collect())
 
 
 @pytest.fixture(scope="module")
