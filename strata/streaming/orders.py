@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.cleaning import VALID_AMOUNT_RULE, valid_amount
 from strata.operators import layers, rules
+from strata.session import use_utc
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,7 @@ def stream_scan(
     **options: str,
 ) -> DataFrame:
     """Read the files of ``folder`` as a stream; only files not yet seen are new."""
+    use_utc(spark)
     reader = spark.readStream.format(fmt).schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
