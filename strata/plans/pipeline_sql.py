@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the pipeline jobs in ``pipeline.py``.
+"""DuckDB statements that state what the pipeline jobs in ``pipeline.py`` return.
 
 Each constant states, over the raw tables registered as views under their own
 names, what the matching job returns.  The test suite runs both and compares

@@ -1,4 +1,4 @@
-"""Each pipeline and serving job equals its reference SQL at sf0.01."""
+"""Each pipeline and serving job equals its DuckDB statement at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
