@@ -128,8 +128,13 @@ class LayeredStore:
         """Create or replace a table with its description; returns a scan of it.
 
         ``partition_by`` writes one folder per value (month-partitioned gold
-        and diamond tables let month filters skip whole folders).
+        and diamond tables let month filters skip whole folders).  The rows
+        are rebalanced on those columns first: adaptive execution merges
+        small values into one file and splits an oversized value over several
+        tasks, so neither tiny files nor one huge task result.
         """
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
