@@ -140,7 +140,8 @@ class LayeredStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
         self._register(layer, table, comment, partitioned=bool(partition_by))
-        return self.read(layer, table).select(*df.columns)
+        # The written schema, not partition-value inference, types the columns read back.
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, table)).select(*df.columns)
 
     def register(self, layer: str, table: str, comment: str | None = None) -> None:
         """Register a folder written by a stream as a catalog table."""
