@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+
 from strata.operators import joins, layers, serving
 from strata.plans import pipeline, refresh
 from strata.sources.tables import LayeredStore, read_table
