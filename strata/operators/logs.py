@@ -116,7 +116,9 @@ def tool_result_evidence(calls: DataFrame, n: int = 8000) -> DataFrame:
 
 
 def _parsed_calls(calls: DataFrame) -> DataFrame:
-    return R.with_record_elements(calls.withColumn("_json", R.json_or_literal_text("result")), "_json")
+    """Tool calls with ``_json`` (result as JSON text), ``_parsed`` (its VARIANT) and ``_elements``."""
+    with_json = R.with_json_text(calls, "result", "_json", "_parsed")
+    return R.with_record_elements(with_json, "_json", parsed_col="_parsed")
 
 
 def flatten_tool_results(calls: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def flatten_tool_results(calls: DataFrame) -> DataFrame:
 def tool_usage_by_month(calls: DataFrame) -> DataFrame:
     """Calls, distinct runs, error results and record-less results per tool and month."""
     parsed = _parsed_calls(calls)
-    v = R.single_json(F.col("_json"))
+    v = F.col("_parsed")
     is_error = F.coalesce(
         F.schema_of_variant(v).startswith("OBJECT")
         & F.try_variant_get(v, "$.error", "variant").isNotNull(),
