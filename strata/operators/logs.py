@@ -16,19 +16,23 @@ from strata.functions import text as X
 
 
 def message_intent_flags(messages: DataFrame) -> DataFrame:
+    """Per message: whether it asks for a chart and whether it asks for a report."""
     chart, report = X.intent_flags("text")
     return messages.select("message_id", chart.alias("wants_chart"), report.alias("wants_report"))
 
 
 def chart_titles(messages: DataFrame, n: int = 70) -> DataFrame:
+    """Per message: a chart title, the text cut to ``n`` characters with an ellipsis when cut."""
     return messages.select("message_id", X.truncate_text("text", n, X.CUT_MARKER_TITLE).alias("title"))
 
 
 def strip_sql_code_fences(statements: DataFrame) -> DataFrame:
+    """Per statement: the SQL text without surrounding white space and Markdown fences."""
     return statements.select("statement_id", X.strip_code_fences("sql").alias("clean_sql"))
 
 
 def sql_guard_audit(statements: DataFrame) -> DataFrame:
+    """Per statement: the cleaned SQL, whether the read-only guard passes it, and why not."""
     cleaned = strip_sql_code_fences(statements)
     ok, reason = X.audit_sql("clean_sql")
     return cleaned.select("statement_id", "clean_sql", ok.alias("is_valid"), reason.alias("reason"))
@@ -48,6 +52,7 @@ def sql_guard_reason_counts(audit: DataFrame) -> DataFrame:
 
 
 def judge_verdicts(runs: DataFrame) -> DataFrame:
+    """Per run iteration: the grader's verdict, whether the run is complete, feedback and answer."""
     verdict, feedback = R.verdict_fields("judge_response")
     graded = runs.select(
         "run_id", "iteration", "think_answer", verdict.alias("verdict"), feedback.alias("_feedback")
@@ -85,6 +90,7 @@ def run_stats(runs: DataFrame) -> DataFrame:
 
 
 def answer_plain_text(runs: DataFrame) -> DataFrame:
+    """Per run iteration: the answer without Markdown emphasis or code marks, cut for reports."""
     return runs.select("run_id", "iteration", X.strip_markdown("think_answer").alias("plain_answer"))
 
 
@@ -107,6 +113,7 @@ def answered_questions(stats: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def tool_result_evidence(calls: DataFrame, n: int = 8000) -> DataFrame:
+    """Per tool call: the logged result bounded in length, as grading evidence."""
     return calls.select(
         "run_id",
         "seq",

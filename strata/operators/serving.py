@@ -142,10 +142,12 @@ def customer_summary(
 
 
 def customer_summary_by_month(sem, customer_ids=None, customer_names=None, months=None):
+    """``customer_summary`` with one row per customer and month label."""
     return customer_summary(sem, customer_ids, customer_names, months)
 
 
 def customer_summary_all_time(sem, customer_ids=None, customer_names=None):
+    """``customer_summary`` with months collapsed into 'ALL'."""
     return customer_summary(sem, customer_ids, customer_names, None)
 
 

@@ -16,50 +16,62 @@ MESSAGES, STATEMENTS, RUNS, CALLS = "chat_messages", "sql_statements", "agent_ru
 
 
 def message_intent_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart and report wishes of every chat message."""
     return logs.message_intent_flags(read_table(spark, folder, MESSAGES))
 
 
 def chart_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart titles for every chat message."""
     return logs.chart_titles(read_table(spark, folder, MESSAGES))
 
 
 def strip_sql_code_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every generated statement with fences and padding removed."""
     return logs.strip_sql_code_fences(read_table(spark, folder, STATEMENTS))
 
 
 def sql_guard_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The read-only guard's decision for every generated statement."""
     return logs.sql_guard_audit(read_table(spark, folder, STATEMENTS))
 
 
 def sql_guard_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each guard outcome occurs, to watch how much generated SQL is blocked."""
     return logs.sql_guard_reason_counts(sql_guard_audit(spark, folder))
 
 
 def judge_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Grader verdicts and completion for every logged run iteration."""
     return logs.judge_verdicts(read_table(spark, folder, RUNS))
 
 
 def run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question run: iterations, tool calls made and the accepted answer."""
     return logs.run_stats(read_table(spark, folder, RUNS))
 
 
 def answer_plain_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain-text answers for reports."""
     return logs.answer_plain_text(read_table(spark, folder, RUNS))
 
 
 def answered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: the question, its chart and report wishes, the effort spent and the plain answer."""
     return logs.answered_questions(run_stats(spark, folder), read_table(spark, folder, MESSAGES))
 
 
 def tool_result_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Tool results bounded to the grader's evidence limit."""
     return logs.tool_result_evidence(read_table(spark, folder, CALLS))
 
 
 def flatten_tool_results(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record returned by a logged tool call."""
     return logs.flatten_tool_results(read_table(spark, folder, CALLS))
 
 
 def tool_usage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, runs, errors and empty results per tool and month."""
     return logs.tool_usage_by_month(read_table(spark, folder, CALLS))
 
 
@@ -74,10 +86,12 @@ def flattened_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_time_series_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart series for questions whose results carry a month."""
     return logs.chart_time_series_data(flattened_once(spark, folder))
 
 
 def chart_bar_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart bars for questions whose results carry no month."""
     return logs.chart_bar_data(flattened_once(spark, folder))
 
 

@@ -31,10 +31,12 @@ def run_store(spark: SparkSession, root: str | None = None) -> LayeredStore:
 
 
 def raw_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The two bronze tables of a raw folder: profiles and orders."""
     return read_table(spark, folder, PROFILES), read_table(spark, folder, ORDERS)
 
 
 def lazy_layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six layered tables as lazy plans over a raw folder (nothing is written)."""
     return layers.build_layers(*raw_inputs(spark, folder))
 
 
@@ -42,6 +44,7 @@ def lazy_layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish silver.dim_customers: one cleaned, newest profile per customer id."""
     profiles, _ = raw_inputs(spark, folder)
     return run_store(spark).materialize(
         layers.dim_customers(profiles), SILVER, "dim_customers", layers.DIM_CUSTOMERS_COMMENT
@@ -73,6 +76,7 @@ def fct_orders_extended(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_customer_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the gold table: count and revenue per month, country and customer."""
     lz = lazy_layers(spark, folder)
     return run_store(spark).materialize(
         lz["agg_customer_monthly_stats"], GOLD, "agg_customer_monthly_stats", layers.GOLD_COMMENT
@@ -80,6 +84,7 @@ def agg_customer_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sem_customer_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the diamond customer table: gold rows with their average order value."""
     lz = lazy_layers(spark, folder)
     return run_store(spark).materialize(
         lz["sem_customer_transaction_summary"],
@@ -90,6 +95,7 @@ def sem_customer_transaction_summary(spark: SparkSession, folder: str) -> DataFr
 
 
 def sem_regional_monthly_aov(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the diamond regional table: count, revenue and AOV per country and month."""
     lz = lazy_layers(spark, folder)
     return run_store(spark).materialize(
         lz["sem_regional_monthly_aov"],
@@ -103,57 +109,70 @@ def sem_regional_monthly_aov(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_amount_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept and dropped by rule valid_amount."""
     return rules.rule_metrics(read_table(spark, folder, ORDERS))
 
 
 def unparsed_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid-amount orders whose date text is in no accepted format."""
     return quality.unparsed_order_dates(read_table(spark, folder, ORDERS))
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders whose customer id has no dimension row."""
     lz = lazy_layers(spark, folder)
     return quality.orphan_orders(lz["fct_orders"], lz["dim_customers"])
 
 
 def repeated_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids delivered more than once, and whether the copies agree."""
     return quality.repeated_order_ids(read_table(spark, folder, ORDERS))
 
 
 def repeated_customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with several profile rows, and whether their newest version is tied."""
     return quality.repeated_customer_profiles(read_table(spark, folder, PROFILES))
 
 
 def country_spelling_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw country spelling with its standard country and frequency."""
     return quality.country_spelling_map(read_table(spark, folder, PROFILES))
 
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing each data-quality check on the two bronze tables."""
     profiles, orders = raw_inputs(spark, folder)
     return quality.data_quality_summary(profiles, orders, layers.dim_customers(profiles))
 
 
 def late_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders, and their revenue, that landed in a later month than their own."""
     return history.late_order_arrivals(read_table(spark, folder, ORDERS))
 
 
 def orders_enriched_as_of_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders with the profile that was current when each arrived."""
     profiles, orders = raw_inputs(spark, folder)
     return history.orders_enriched_as_of_arrival(orders, profiles)
 
 
 def customer_country_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose orders carry several countries because their profile changed."""
     return history.customer_country_splits(orders_enriched_as_of_arrival(spark, folder))
 
 
 def regional_aov_refresh_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional AOV with each order's country fixed as of its arrival."""
     return history.regional_aov_as_of_arrival(orders_enriched_as_of_arrival(spark, folder))
 
 
 def approx_active_customers_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active customers per country and month."""
     return approx.approx_active_customers(lazy_layers(spark, folder)["fct_orders_extended"])
 
 
 def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per country."""
     return approx.approx_amount_quantiles(lazy_layers(spark, folder)["fct_orders_extended"])
 
 
@@ -180,23 +199,28 @@ def customer_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_summary_all_time(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time count, revenue and AOV per customer, highest revenue first."""
     return serving.customer_summary_all_time(_sem(spark, folder))
 
 
 def customer_all_time_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot customer's all-time count, revenue and AOV, looked up by id."""
     return serving.customer_summary_all_time(_sem(spark, folder), [HOT_CUSTOMER])
 
 
 def customers_by_spend_in_month(spark: SparkSession, folder: str, month: str = "2025-03") -> DataFrame:
+    """Every customer's count, revenue and AOV in one month, highest spender first."""
     return serving.customer_summary_by_month(_sem(spark, folder), None, None, [month])
 
 
 def top_spender_in_month(spark: SparkSession, folder: str, month: str = "2025-03") -> DataFrame:
+    """The customer with the highest revenue in one month."""
     by_spend = customers_by_spend_in_month(spark, folder, month)
     return serving.top_k(by_spend, "total_order_amount", 1, serving.CUSTOMER_KEYS)
 
 
 def named_customers_compared(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time totals of every customer sharing a name with two given customers."""
     lz = lazy_layers(spark, folder)
     return serving.customers_named_like(
         lz["sem_customer_transaction_summary"], lz["dim_customers"], [HOT_CUSTOMER, SECOND_CUSTOMER]
@@ -204,22 +228,27 @@ def named_customers_compared(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regional_aov(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, revenue and AOV for Taiwan and Japan over the first quarter of 2025."""
     return serving.regional_aov(_regional(spark, folder), ["Taiwan", "Japan"], FIRST_QUARTER)
 
 
 def regional_aov_all_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, revenue and AOV for every country and month."""
     return serving.regional_aov(_regional(spark, folder))
 
 
 def regional_aov_quarter_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's AOV over the second quarter of 2025 as chart series."""
     return serving.regional_aov_trend(_regional(spark, folder), SECOND_QUARTER)
 
 
 def country_with_highest_aov(spark: SparkSession, folder: str) -> DataFrame:
+    """The country with the highest all-months AOV."""
     return serving.country_with_highest_aov(_regional(spark, folder))
 
 
 def customers_over_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who spent more than 5,000 in 2025."""
     return serving.customers_over_threshold(_sem(spark, folder), 2025, 5000)
 
 
@@ -236,6 +265,7 @@ def semantic_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def declared_avg_aov_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Average of per-customer-month AOVs per country (the model's declared avg)."""
     return semantic.declared_avg_by(_sem(spark, folder), "country")
 
 
@@ -243,12 +273,15 @@ def declared_avg_aov_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regional_aov_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's monthly AOV and revenue against the previous month's."""
     return trends.regional_aov_month_over_month(_regional(spark, folder))
 
 
 def order_status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders and revenue per month and order status."""
     return trends.order_status_mix_by_month(lazy_layers(spark, folder)["fct_orders"])
 
 
 def customer_order_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's first and last order dates and active months."""
     return trends.customer_order_recency(lazy_layers(spark, folder)["fct_orders_extended"])

@@ -87,6 +87,7 @@ def drain_fct_orders(spark: SparkSession, feed: OrderFeed, store: LayeredStore)
 
 
 def rebuild_dim_customers(spark: SparkSession, profiles: DataFrame, store: LayeredStore) -> DataFrame:
+    """Rewrite silver.dim_customers from all profiles (batch)."""
     return store.materialize(
         layers.dim_customers(profiles), SILVER, "dim_customers", layers.DIM_CUSTOMERS_COMMENT
     )
@@ -170,6 +171,7 @@ def stream_gold(spark: SparkSession, store: LayeredStore) -> DataFrame:
 
 
 def stream_daily_feed_volume(spark: SparkSession, feed: OrderFeed, store: LayeredStore) -> DataFrame:
+    """Feed volume per arrival day, kept current by a stateful streaming aggregate."""
     versions = store.path(SILVER, "daily_feed_volume_versions")
     S.upsert_versions(S.daily_feed_volume(feed.stream(spark)), versions, store.checkpoint("daily_feed_volume"))
     return S.latest_versions(spark, versions, ["arrival_date"])

@@ -39,6 +39,7 @@ RAW_ORDER_SCHEMA = T.StructType(
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a raw table's Parquet file in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
