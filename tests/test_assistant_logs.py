@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import assistant
+from strata.plans import assistant, exports
 from tests.conftest import data_dir
 
 SCALES = ["sf0.01", "odd"]
@@ -214,3 +214,90 @@ def test_evidence_and_usage(spark, scale):
     assert all(r.empty_calls >= r.error_calls for r in usage)
     empty = sum(1 for r in calls if not py_records(r.result))
     assert sum(r.empty_calls for r in usage) == empty
+
+
+def _py_verdict_rows(runs):
+    out = {}
+    for r in runs:
+        verdict, _ = py_verdict(r.judge_response)
+        done = verdict == "PASS" or r.iteration >= 3
+        out[(r.run_id, r.iteration)] = (done, r.think_answer if done else "")
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_answered_questions(spark, scale):
+    folder = data_dir(scale)
+    runs = _rows(spark, folder, "agent_runs")
+    graded = _py_verdict_rows(runs)
+    messages = {r.message_id: r.text for r in _rows(spark, folder, "chat_messages")}
+    by_run = {}
+    for r in runs:
+        by_run.setdefault(r.run_id, {})[r.iteration] = r
+    want = {}
+    for run_id, its in by_run.items():
+        last = max(its)
+        done = [i for i in sorted(its) if graded[(run_id, i)][0]]
+        answer = graded[(run_id, done[0])][1] if done else ""
+        mid = its[last].message_id
+        text = messages.get(mid)
+        want[run_id] = (
+            mid,
+            text,
+            any(k in (text or "").lower() for k in CHART),
+            any(k in (text or "").lower() for k in REPORT),
+            last,
+            its[last].tool_calls,
+            None if answer is None else answer.replace("*", "").replace("`", "")[:3000],
+        )
+    got = {
+        r.run_id: (r.message_id, r.question, r.wants_chart, r.wants_report, r.iterations, r.tool_calls, r.answer)
+        for r in assistant.answered_questions(spark, folder).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_tool_usage_by_month(spark, scale):
+    folder = data_dir(scale)
+    want = {}
+    for r in _rows(spark, folder, "tool_calls"):
+        key = (r.tool, r.called_at.strftime("%Y-%m"))
+        calls, runs, errors, empty = want.get(key, (0, set(), 0, 0))
+        try:
+            v = json.loads(r.result)
+        except (TypeError, ValueError):
+            try:
+                v = ast.literal_eval(r.result)
+            except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+                v = None
+        is_error = isinstance(v, dict) and "error" in v
+        want[key] = (calls + 1, runs | {r.run_id}, errors + is_error, empty + (not py_records(r.result)))
+    want = {k: (c, len(rs), e, m) for k, (c, rs, e, m) in want.items()}
+    got = {
+        (r.tool, r.month): (r.calls, r.runs, r.error_calls, r.empty_calls)
+        for r in assistant.tool_usage_by_month(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_merged_results_and_exports(spark):
+    folder = data_dir("sf0.01")
+    merged = assistant.merged_tool_results(spark, folder)
+    flat = {
+        (r.run_id, r.seq, r.record_no): r.record
+        for r in assistant.flatten_tool_results(spark, folder).collect()
+    }
+    columns = [c for c in merged.columns if c not in ("run_id", "seq", "record_no")]
+    assert set(columns) == {k for rec in flat.values() for k in rec}
+    for r in merged.collect():
+        rec = flat[(r.run_id, r.seq, r.record_no)]
+        assert all(r[c] == rec.get(c) for c in columns)
+    assert merged.count() == len(flat)
+
+    back = exports.run_result_exports(spark, folder)
+    empty_as_null = merged.select(
+        *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in merged.dtypes]
+    )
+    assert back.count() == merged.count()
+    assert back.select(*merged.columns).exceptAll(empty_as_null).count() == 0
