@@ -8,9 +8,10 @@ an as-of join: each profile version becomes a validity interval
 holds their ``loaded_at``.  Intervals of one customer never overlap, so each
 order matches at most one; the join is an equi-join on ``customer_id`` with a
 range condition, which Spark runs as a sort-merge (or, for a small measured
-profile side, broadcast) join.  A hot customer's orders are split across
-tasks by adaptive skew handling while its few profile rows are replicated,
-so no task ever holds a whole hot customer's orders.
+profile side, broadcast) join.  Customers holding a large share of the
+orders are salted: their orders spread over buckets and their few profile
+versions are replicated per bucket, so no task ever holds a whole hot
+customer's orders (adaptive skew handling covers the plain path too).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from strata.functions.cleaning import (
     standardize_country,
     valid_amount,
 )
+from strata.operators import joins
 from strata.operators.layers import (
     ORDER_COLUMNS,
     agg_customer_monthly_stats,
@@ -77,8 +79,21 @@ def profile_validity(raw_profiles: DataFrame) -> DataFrame:
     return one_per_time.withColumn("valid_to", F.lead("valid_from").over(per_customer))
 
 
-def enrich_as_of(orders: DataFrame, validity: DataFrame, time_col: str = "loaded_at") -> DataFrame:
-    """Join each order to the profile version current at ``time_col``; none gives NULLs."""
+def enrich_as_of(
+    orders: DataFrame,
+    validity: DataFrame,
+    time_col: str = "loaded_at",
+    hot_customers: DataFrame | None = None,
+    buckets: int = 32,
+) -> DataFrame:
+    """Join each order to the profile version current at ``time_col``; none gives NULLs.
+
+    With ``hot_customers`` those customers' orders are spread over salt
+    buckets and their (few) profile versions replicated once per bucket, so
+    the range join never puts a hot customer's orders in one task.  Each
+    order still meets every version of its customer, so the result is the
+    same.
+    """
     v = validity.select(
         F.col("customer_id").alias("_cid"),
         "valid_from",
@@ -93,10 +108,18 @@ def enrich_as_of(orders: DataFrame, validity: DataFrame, time_col: str = "loaded
         & (t >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     )
+    if hot_customers is not None:
+        hot = hot_customers.select(F.col("customer_id").alias("_cid"))
+        orders = joins.salt_rows(orders, "customer_id", hot_customers, buckets, "_salt")
+        v = joins.replicate_rows(v, "_cid", hot, buckets, "_vsalt")
+        cond = cond & (F.col("_salt") == F.col("_vsalt"))
+        return orders.join(v, cond, "left").drop("_cid", "valid_from", "valid_to", "_salt", "_vsalt")
     return orders.join(v, cond, "left").drop("_cid", "valid_from", "valid_to")
 
 
-def orders_enriched_as_of_arrival(raw_orders: DataFrame, raw_profiles: DataFrame) -> DataFrame:
+def orders_enriched_as_of_arrival(
+    raw_orders: DataFrame, raw_profiles: DataFrame, hot_customers: DataFrame | None = None
+) -> DataFrame:
     """Valid orders with the cleaned profile that was newest when each order arrived."""
     kept = raw_orders.filter(valid_amount("amount")).select(
         "order_id",
@@ -106,7 +129,7 @@ def orders_enriched_as_of_arrival(raw_orders: DataFrame, raw_profiles: DataFrame
         parse_order_date("order_dt").alias("order_date"),
         "loaded_at",
     )
-    return enrich_as_of(kept, profile_validity(raw_profiles)).select(
+    return enrich_as_of(kept, profile_validity(raw_profiles), hot_customers=hot_customers).select(
         *ORDER_COLUMNS, "loaded_at", "customer_name", "email", "country"
     )
 

@@ -52,30 +52,43 @@ def frequent_keys(
     )
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, buckets: int = 32
-) -> DataFrame:
-    """``left LEFT JOIN right USING (key)``, with hot keys spread over ``buckets`` tasks.
+def _flags(hot: DataFrame, key: str) -> DataFrame:
+    return F.broadcast(hot.select(F.col(key).alias("_hot_key")).distinct().withColumn("_hot", F.lit(True)))
 
-    ``right`` must hold at most one row per key for the result to equal the
-    plain join row for row (true for a dimension).  ``hot`` is a small table
-    of key values (see ``frequent_keys``).
-    """
-    flags = F.broadcast(hot.select(F.col(key).alias("_hot_key")).distinct().withColumn("_hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
-    salted_left = (
-        left.join(flags, F.col(key) == F.col("_hot_key"), "left")
-        .withColumn(SALT, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+
+def salt_rows(df: DataFrame, key: str, hot: DataFrame, buckets: int = 32, salt: str = SALT) -> DataFrame:
+    """Add ``salt``: a bucket from a hash of the row for hot keys, 0 for all others."""
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return (
+        df.join(_flags(hot, key), F.col(key) == F.col("_hot_key"), "left")
+        .withColumn(salt, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
         .drop("_hot_key", "_hot")
     )
-    salted_right = (
-        right.join(flags, F.col(key) == F.col("_hot_key"), "left")
+
+
+def replicate_rows(df: DataFrame, key: str, hot: DataFrame, buckets: int = 32, salt: str = SALT) -> DataFrame:
+    """Add ``salt``: hot keys' rows once per bucket 0..buckets-1, all other rows once with 0."""
+    return (
+        df.join(_flags(hot, key), F.col(key) == F.col("_hot_key"), "left")
         .withColumn(
-            SALT,
+            salt,
             F.explode(
                 F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
             ),
         )
         .drop("_hot_key", "_hot")
     )
+
+
+def salted_left_join(
+    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, buckets: int = 32
+) -> DataFrame:
+    """``left LEFT JOIN right USING (key)``, with hot keys spread over ``buckets`` tasks.
+
+    ``right`` must hold at most one row per key for the result to equal the
+    plain join row for row (true for a dimension).  ``hot`` is a small table
+    of key values (see ``frequent_keys``).
+    """
+    salted_left = salt_rows(left, key, hot, buckets)
+    salted_right = replicate_rows(right, key, hot, buckets)
     return salted_left.join(salted_right, on=[key, SALT], how="left").drop(SALT)

@@ -151,9 +151,13 @@ def late_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_enriched_as_of_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid orders with the profile that was current when each arrived."""
+    """Valid orders with the profile that was current when each arrived.
+
+    Customers holding 1% or more of the valid orders are salted in the range join.
+    """
     profiles, orders = raw_inputs(spark, folder)
-    return history.orders_enriched_as_of_arrival(orders, profiles)
+    hot = joins.frequent_keys(orders.filter(valid_amount("amount")), "customer_id")
+    return history.orders_enriched_as_of_arrival(orders, profiles, hot)
 
 
 def customer_country_splits(spark: SparkSession, folder: str) -> DataFrame:
