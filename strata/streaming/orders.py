@@ -150,11 +150,18 @@ def daily_feed_volume(bronze: DataFrame) -> DataFrame:
 
 
 def ingest_csv_feed(
-    spark: SparkSession, landing: str, schema: T.StructType, path: str, checkpoint: str
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    path: str,
+    checkpoint: str,
+    multi_line: bool = False,
 ) -> list:
     """Append headed CSV files landing in ``landing`` to a bronze folder, each file once.
 
-    Empty fields read as NULL; spaces around values are kept.
+    Empty fields read as NULL; spaces around values are kept; quoted fields
+    may hold commas and doubled quotes.  Files stay splittable (several tasks
+    per large file) unless ``multi_line`` allows line breaks inside values.
     """
     feed = stream_scan(
         spark,
@@ -165,6 +172,6 @@ def ingest_csv_feed(
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         escape='"',
-        multiLine="true",
+        multiLine="true" if multi_line else "false",
     )
     return append_to_folder(feed, path, checkpoint)
