@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import layers
-from strata.plans.refresh import OrderFeed, refresh_layers, stream_daily_feed_volume, stream_gold
+from strata.plans.refresh import (
+    OrderFeed,
+    drain_fct_orders,
+    rebuild_dim_customers,
+    refresh_layers,
+    stream_daily_feed_volume,
+    stream_gold,
+)
 from strata.sources.tables import LayeredStore, read_table
 from strata.streaming import orders as S
 from tests.compare import assert_same_rows
@@ -77,3 +84,22 @@ def test_rule_drops_reported_per_batch(spark, waves, workdir):
     drops = S.rule_drops(progress)
     assert sum(d["input_rows"] for d in drops) == parts[0].count()
     assert sum(d["dropped_rows"] for d in drops) == parts[0].filter("NOT coalesce(amount > 0, false)").count()
+
+
+def test_refresh_completes_after_a_stop_mid_run(spark, waves, workdir):
+    folder, orders, parts = waves
+    profiles = read_table(spark, folder, "raw_customer_profile")
+    landing = f"{workdir}/landing"
+    store = LayeredStore(spark, f"{workdir}/tables")
+    feed = OrderFeed(landing)
+    parts[0].write.mode("append").parquet(landing)
+    refresh_layers(spark, profiles, feed, store)
+    parts[1].write.mode("append").parquet(landing)
+    # A run that stops after draining the fact stream, before enrichment and gold.
+    rebuild_dim_customers(spark, profiles, store)
+    drain_fct_orders(spark, feed, store)
+    parts[2].write.mode("append").parquet(landing)
+    out = refresh_layers(spark, profiles, feed, store)
+    batch = layers.build_layers(profiles, orders)
+    for name in ("fct_orders", "fct_orders_extended", "sem_customer_transaction_summary"):
+        assert_same_multiset(out[name], batch[name])
