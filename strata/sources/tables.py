@@ -49,10 +49,15 @@ def spread(df: DataFrame) -> DataFrame:
     A Parquet file is split by row groups, so a small table written as one
     row group is read by a single task and every per-row parse before the
     first shuffle would run on one core.  Large inputs already have more
-    splits than cores and are returned unchanged, without a shuffle.
+    splits than cores and are returned unchanged, without a shuffle.  A
+    session without RDD access (Spark Connect) gets the scan unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
