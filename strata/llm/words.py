@@ -7,7 +7,7 @@ hashes), finished with a mixing step, and agree between processes and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,9 @@ import pyarrow as pa
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes of letters and digits; all bytes beyond ASCII count as letters.
+_LETTERS = np.zeros(256, bool)
+_LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _BYTES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES_LOWER = _BYTES.copy()
 _BYTES_LOWER[65:91] = _BYTES[97:123]
@@ -58,12 +61,22 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash ``values[start:end]`` for each pair of ``starts`` and ``ends``, by prefix sums."""
+def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes ``values[start:end]`` for each pair of starts and ends, by prefix sums."""
     power, inverse = _powers_to(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash ``values[start:end]`` for each pair of ``starts`` and ``ends``."""
+    return range_hasher(values)(starts, ends)
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The numbers that stand for bytes in word hashes."""
+    return _BYTES[data]
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,10 +88,14 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of each text; ``lower`` treats A-Z as a-z."""
+def split_words(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Find and hash the words of each text.
+
+    ``lower`` treats A-Z as a-z; ``letters`` takes runs of letters and digits as
+    words, so that ASCII punctuation separates them too.
+    """
     offsets, data = text_buffers(texts)
-    inside = ~_WHITE[data]
+    inside = _LETTERS[data] if letters else ~_WHITE[data]
     opens = np.zeros(len(data) + 1, bool)
     opens[offsets] = True  # no word reaches from one text into the next
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
