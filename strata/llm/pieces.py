@@ -25,6 +25,10 @@ from strata.llm.words import byte_values, chunks, range_hasher, text_buffers
 
 #: What a character outside the vocabulary costs beyond the worst piece.
 UNKNOWN_COST = 10.0
+PREFIX_BITS = 21
+_PREFIX_MASK = np.uint64((1 << PREFIX_BITS) - 1)
+#: Text bytes encoded at once: a unit that occurs again among them is solved once.
+BATCH_BYTES = 4_000_000
 
 
 @dataclass
@@ -34,6 +38,7 @@ class Vocabulary:
     hashes: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
+    prefixes: np.ndarray  # marks, by the low bits of their hash, all beginnings of pieces
     longest: int
     byte_ids: np.ndarray
     texts: dict[int, bytes]
@@ -57,7 +62,11 @@ class Vocabulary:
         ends = np.cumsum(size)
         hashes = range_hasher(byte_values(np.frombuffer(b"".join(texts[i] for i in plain), np.uint8)))(ends - size, ends)
         order = np.argsort(hashes)
-        return Vocabulary(hashes[order], np.array(plain, np.int32)[order], np.array([model.get_score(i) for i in plain])[order], int(size.max()), byte_ids, texts)
+        begins = {texts[i][:n] for i in plain for n in range(1, len(texts[i]) + 1)}
+        ends = np.cumsum([len(b) for b in begins])
+        prefixes = np.zeros(1 << PREFIX_BITS, bool)
+        prefixes[range_hasher(byte_values(np.frombuffer(b"".join(begins), np.uint8)))(np.append(0, ends[:-1]), ends) & _PREFIX_MASK] = True
+        return Vocabulary(hashes[order], np.array(plain, np.int32)[order], np.array([model.get_score(i) for i in plain])[order], prefixes, int(size.max()), byte_ids, texts)
 
     def decode(self, ids: list[int]) -> str:
         """The text whose segmentation ``ids`` is."""
@@ -91,6 +100,8 @@ class Lattice:
             if not len(at):
                 break
             key = hasher(at, at + size)
+            begun = vocabulary.prefixes[key & _PREFIX_MASK]
+            at, key = at[begun], key[begun]
             place = np.minimum(np.searchsorted(vocabulary.hashes, key), len(vocabulary.hashes) - 1)
             hit = vocabulary.hashes[place] == key
             found.append((at[hit], np.full(hit.sum(), size), vocabulary.ids[place[hit]], vocabulary.scores[place[hit]]))
@@ -98,16 +109,19 @@ class Lattice:
         rare = np.flatnonzero(unknown)
         found.append((rare, wide[rare], np.full(len(rare), -1, np.int32), np.full(len(rare), vocabulary.scores.min() - UNKNOWN_COST)))
         starts, sizes, ids, scores = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort((starts + sizes) * 32 - np.minimum(sizes, 31), kind="stable")  # merges the runs of each size
+        starts, sizes, ids, scores = starts[order], sizes[order], ids[order], scores[order]
+        depth = starts + sizes - first[unit[starts]]
         starts = starts + unit[starts]
-        order = np.lexsort((-sizes, starts + sizes))
-        starts, ends, ids, scores = starts[order], (starts + sizes)[order], ids[order], scores[order]
+        ends = starts + sizes
 
         nodes = len(data) + len(first) - 1
-        edge_at = np.searchsorted(ends, np.arange(nodes + 1))
+        edge_at = np.concatenate(([0], np.cumsum(np.bincount(ends, minlength=nodes))))
         best, back = np.full(nodes, -np.inf), np.full(nodes, -1)
         zero = first[:-1] + np.arange(len(first) - 1)
         best[zero] = 0
-        depth = ends - zero[np.searchsorted(zero, ends, "right") - 1]
+        if len(data) < 2**15 or depth.max(initial=0) < 2**15:
+            depth = depth.astype(np.int16)  # sorted by radix
         by_depth = np.argsort(depth, kind="stable")
         cuts = np.flatnonzero(np.diff(depth[by_depth], prepend=-1)) if len(depth) else np.zeros(0, np.int64)
         for a, b in zip(cuts, np.append(cuts[1:], len(by_depth))):  # all units step forward together
@@ -184,20 +198,16 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list[t
     lattice = Lattice.build(own, first, vocabulary)
     unit, edge, gap = lattice.best_edges(first)
 
-    def spelled(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spelled(unit: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of edges, unknown characters as bytes, and how many ids each edge has."""
-        ids = lattice.ids[edges]
+        ids, at = lattice.ids[edges], lattice.starts[edges] - unit
         count = np.where(ids < 0, lattice.ends[edges] - lattice.starts[edges], 1)
         out = np.repeat(ids, count)
-        for i in np.flatnonzero(ids < 0):
-            node = lattice.starts[edges[i]]
-            at = node - (np.searchsorted(first[:-1] + np.arange(len(size)), node, "right") - 1)
-            to = count[:i].sum() if len(edges) < 50 else ends_of[i] - count[i]
-            out[to : to + count[i]] = vocabulary.byte_ids[own[at : at + count[i]]]
+        rare = np.flatnonzero(out < 0)
+        out[rare] = vocabulary.byte_ids[own[(np.repeat(at - np.cumsum(count) + count, count) + np.arange(len(out)))[rare]]]
         return out, count
 
-    ends_of = np.cumsum(np.where(lattice.ids[edge] < 0, lattice.ends[edge] - lattice.starts[edge], 1))
-    pieces, count = spelled(edge)
+    pieces, count = spelled(unit, edge)
     length = np.bincount(unit, count, len(size)).astype(np.int64)
     piece_at = np.concatenate(([0], np.cumsum(length)))
     top = lattice.best[first[1:] + np.arange(len(size))]
@@ -206,7 +216,7 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list[t
     def others(k: int) -> list[tuple[float, list[int]]]:
         if k not in known:
             found = lattice.search(int(first[k] + k), int(first[k + 1] + k), n_best)
-            known[k] = [(top[k] - score, spelled(np.array(path))[0].tolist()) for score, path in found[1:]]
+            known[k] = [(top[k] - score, spelled(np.array(k), np.array(path))[0].tolist()) for score, path in found[1:]]
         return known[k]
 
     out = []
@@ -216,7 +226,8 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list[t
         place = np.cumsum(lengths) - lengths
         ids = pieces[np.repeat(piece_at[kinds] - place, lengths) + np.arange(lengths.sum())]
         score = float(top[kinds].sum())
-        near = np.argsort(gap[kinds], kind="stable")[: n_best - 1] if n_best > 1 else []
+        gaps = gap[kinds]
+        near = np.argpartition(gaps, min(n_best, len(gaps)) - 1)[:n_best] if n_best > 1 else []
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for u in near:  # each further segmentation differs in some of these units
             more = [(loss, ((int(place[u]), int(lengths[u]), new),)) for loss, new in others(int(kinds[u]))]
@@ -230,7 +241,7 @@ def _encoded_rows(vocabulary: Vocabulary, n_best: int, names: list[str]):
     other = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=BATCH_BYTES):
             found = encode_texts(batch.column("text"), vocabulary, n_best)
             ids = pa.ListArray.from_arrays(np.cumsum([0, *(len(f[0]) for f in found)]).astype(np.int32), pa.array(np.concatenate([f[0] for f in found])))
             more = pa.array([[{"score": s, "edits": [{"at": a, "old": o, "new": n} for a, o, n in edits]} for s, edits in f[2]] for f in found], other)

@@ -114,13 +114,13 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, hash_ranges(words.hashes, starts, starts + length)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``CHUNK_BYTES`` of text, or a single row."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds up to ``size`` bytes of text, or a single row."""
     for batch in batches:
         offsets, _ = text_buffers(batch.column(column))
         at = 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 
