@@ -156,16 +156,22 @@ class Lattice:
 
     def search(self, begin: int, end: int, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best paths from node ``begin`` to ``end`` as (score, edges), by A* from the end."""
-        heap, order, done = [(-self.best[end], 0, 0.0, end, ())], 0, []
+        heap: list[tuple] = [(-self.best[end], end, 0, 0.0, None)]
+        done, order = [], 0
         while heap and len(done) < count:
-            _, _, behind, node, path = heapq.heappop(heap)
+            _, node, _, behind, path = heapq.heappop(heap)
             if node == begin:
-                done.append((behind, path))
+                edges = []
+                while path:
+                    edges.append(path[0])
+                    path = path[1]
+                done.append((behind, tuple(edges)))
                 continue
             for edge in range(self.edge_at[node], self.edge_at[node + 1]):
                 order += 1
-                score = behind + self.scores[edge]
-                heapq.heappush(heap, (-(score + self.best[self.starts[edge]]), order, score, int(self.starts[edge]), (edge, *path)))
+                score, start = behind + self.scores[edge], int(self.starts[edge])
+                # of equally good ways, the one that is further along goes first
+                heapq.heappush(heap, (-round(score + self.best[start], 6), start, order, score, (edge, path)))
         return done
 
 
