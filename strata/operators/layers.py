@@ -128,6 +128,21 @@ def agg_customer_monthly_stats(extended: DataFrame) -> DataFrame:
     )
 
 
+def customer_monthly_stats(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The same gold rows from the fact and the dimension, with orders summed before the join.
+
+    A customer has one dimension row, so summing first changes nothing but the
+    size of the join: a customer's orders shrink to one row per month inside the
+    tasks that read them, however many they are.
+    """
+    monthly = orders.groupBy("customer_id", month_start("order_date").alias("order_month")).agg(
+        F.count("order_id").alias("total_order_count"),
+        F.sum("amount").alias("total_order_amount"),
+    )
+    dim = customers.select("customer_id", "customer_name", "country")
+    return monthly.join(dim, on="customer_id", how="left").select(*GOLD_KEYS, "total_order_count", "total_order_amount")
+
+
 def sem_customer_transaction_summary(gold: DataFrame) -> DataFrame:
     """Diamond: each gold row plus its average order value (NULL for a zero count)."""
     return gold.select(
@@ -164,7 +179,7 @@ def build_layers(raw_profiles: DataFrame, raw_orders: DataFrame) -> dict[str, Da
     dim = dim_customers(raw_profiles)
     fct = fct_orders(raw_orders)
     ext = fct_orders_extended(fct, dim)
-    gold = agg_customer_monthly_stats(ext)
+    gold = customer_monthly_stats(fct, dim)
     return {
         "dim_customers": dim,
         "fct_orders": fct,

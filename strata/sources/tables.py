@@ -43,31 +43,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it yields fewer partitions than that.
-
-    A Parquet file is split by row groups, so a small table written as one
-    row group is read by a single task and every per-row parse before the
-    first shuffle would run on one core.  Large inputs already have more
-    splits than cores and are returned unchanged, without a shuffle.  A
-    session without RDD access (Spark Connect) gets the scan unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch scan of one raw Parquet table from ``folder``, spread over the cores.
-
-    Column pruning and filter pushdown reach the Parquet reader because the
-    scan stays a plain ``spark.read.parquet`` below the repartition.
-    """
+    """Batch scan of one raw Parquet table from ``folder``."""
     use_utc(spark)
-    return spread(spark.read.parquet(table_path(folder, name)))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

@@ -34,6 +34,8 @@ def test_read_only_sql_runs_valid_statements(spark, published):
         ("select 'update', 'drop'", "Forbidden keyword: DROP"),
         ("select 1; select 2;", "Multi-statement SQL is not allowed"),
         ("SELECT * FROM bronze.raw_order_transactions", "bronze tables are not available to generated SQL"),
+        ("SELECT count(*) FROM `bronze`.raw_order_transactions", "bronze tables are not available to generated SQL"),
+        ("SELECT * FROM work /* x */ .t", "work tables are not available to generated SQL"),
         ("SELECT reflect('java.lang.System', 'exit', '0')", "reflection functions are not allowed"),
     ],
 )
@@ -90,3 +92,11 @@ def test_union_results_widens_conflicting_columns(spark):
     assert len(rows) == 3
     assert rows[0].order_month == "ALL" and rows[1].order_month.startswith("2025-01-01")
     assert rows[1].customer_id is None and rows[0].country is None
+
+
+def test_statement_rows_keep_every_column(spark, workdir):
+    """NULL and repeated columns come back, and a literal that looks like a table name is no reason to refuse."""
+    text = "SELECT 1 AS a, CAST(NULL AS INT) AS b, 2 AS a, 'bronze. medal' AS c"
+    adhoc.run_statements(spark, [text], f"{workdir}/rows")
+    row = spark.read.parquet(f"{workdir}/rows").first()
+    assert (row.error, row.row_json) == (None, '{"a":1,"b":null,"a_2":2,"c":"bronze. medal"}')
