@@ -65,21 +65,19 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
 
         return docs.withColumn("_range", find("_key", "_id"))
 
-    splits = _quantiles(sample(docs, ranges * SAMPLES_PER_RANGE / max(1, total)), ranges)
+    splits = np.unique(_quantiles(sample(docs, ranges * SAMPLES_PER_RANGE / max(1, total)), ranges))
     while True:
-        splits = np.unique(splits)
         measured = ranged(splits).groupBy("_range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.min(F.struct("_key", "_id")) != F.max(F.struct("_key", "_id")))
         measured = measured.toPandas().set_axis(["range", "bytes", "rows", "mixed"], axis=1).sort_values("range")
         full = measured[(measured["bytes"] > OVERFULL * total / ranges) & (measured["rows"] > 1) & measured["mixed"]]
-        rows = ranged(splits).where(F.col("_range").isin(full["range"].tolist())) if len(full) else None
-        before = len(splits)
-        if rows is not None:
-            more = sample(rows, ranges * SAMPLES_PER_RANGE / max(1, total))
-            more["range"] = range_of(splits, more["key"].to_numpy(), more["doc"].to_numpy())
-            for _, own in more.groupby("range"):
-                splits = np.concatenate((splits, _quantiles(own, 1 + len(own) // SAMPLES_PER_RANGE)))
-        if len(np.unique(splits)) == before:
+        if full.empty:
             break
+        more = sample(ranged(splits).where(F.col("_range").isin(full["range"].tolist())), ranges * SAMPLES_PER_RANGE / max(1, total))
+        more["range"] = range_of(splits, more["key"].to_numpy(), more["doc"].to_numpy())
+        finer = np.unique(np.concatenate([splits, *(_quantiles(own, 1 + len(own) // SAMPLES_PER_RANGE) for _, own in more.groupby("range"))]))
+        if len(finer) == len(splits):  # what is left can't be parted: ``measured`` still holds for these splitters
+            break
+        splits = finer
 
     middle = measured["bytes"].cumsum() - measured["bytes"] / 2
     measured["shard"] = np.minimum(middle * shards // max(1, total), shards - 1).astype(int)

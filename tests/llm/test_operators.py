@@ -151,7 +151,9 @@ def test_shards_are_gapless_and_even(spark, docs, texts):
         for _, own in rows.groupby("shard"):
             assert sorted(own["slot"]) == list(range(len(own)))
     assert len(rows) == len(texts)
-    size = shards.assign_shards(many, 4).groupBy("shard").agg(F.sum("size")).toPandas()["sum(size)"]
+    size = shards.assign_shards(many, 4).groupBy("shard").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas()
+    assert size["rows"].sum() == 4000
+    size = size["bytes"]
     assert len(size) == 4 and size.max() < 1.05 * size.mean()
 
 
