@@ -14,10 +14,11 @@ Scale notes
   customer base, so the planner broadcasts it only when its measured size is
   under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
   the real size after the dimension's shuffle) and falls back to a
-  sort-merge join beyond it.  A hot customer on the order side is split by
-  adaptive skew-join handling; given a list of hot customers, the join salts
-  them explicitly (``joins.salted_left_join``), which needs no run-time help.
-  The dimension side holds one row per key.
+  sort-merge join beyond it.  Given a list of hot customers, the join spreads
+  their orders over salt buckets (``joins.salted_left_join``); without one, a hot
+  customer's orders meet in one task.  The dimension side holds one row per key.
+* ``customer_monthly_stats`` sums orders per customer and month before it joins
+  the dimension, so no task receives a hot customer's single orders.
 * The gold and diamond aggregates are additive, so partial aggregation
   collapses hot keys on the map side before the shuffle.
 """
