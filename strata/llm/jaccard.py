@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
-from math import comb
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -37,8 +37,6 @@ from strata.llm.words import chunks, hash_ranges, mix, signed, split_words, wind
 
 #: What scanning one inverted list costs, in subsets listed.
 SCAN_COST = 8
-#: Empty blocks a large set may have before they count as evidence.
-SPARE_BLOCKS = 2
 #: Documents and bytes of text in one block of a comparison, on average at most.
 BLOCK_DOCS, BLOCK_BYTES = 2_000, 3_000_000
 #: N-grams shared by more documents than this are counted by matrix product.
@@ -49,29 +47,40 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _blocks(top: int, percent: int) -> int:
-    """Blocks needed for pairs whose smaller set has at most ``top`` elements."""
-    return top * (100 - percent) // percent + 1 + SPARE_BLOCKS
+def _blocks(low: int, top: int, percent: int) -> tuple[int, int]:
+    """(blocks, spare blocks) for pairs whose smaller set has ``low`` to ``top`` elements.
+
+    Blocks exceed the elements in which a pair can differ by one and the spare ones,
+    which are so many that a set hardly ever has more empty blocks than that.
+    """
+    least, spare = top * (100 - percent) // percent + 1, 2
+    for _ in range(20):
+        empty = (least + spare) * exp(-low / (least + spare))
+        spare = max(spare, ceil(empty + 4 * sqrt(empty)))
+        if 2 * spare > least:  # small sets, and low thresholds: blocks hold too few elements for more to help
+            spare = 2
+            break
+    return least + spare, spare
 
 
 @cache
 def boundary(percent: int) -> int:
     """Largest set size for which listing subsets costs no more than scanning lists."""
     size = 1
-    while sum(comb(size + 1, c) for c in range(_least_overlap(size + 1, percent), size + 2)) <= SCAN_COST * _blocks(size + 1, percent):
+    while sum(comb(size + 1, c) for c in range(_least_overlap(size + 1, percent), size + 2)) <= SCAN_COST * _blocks(size + 1, size + 1, percent)[0]:
         size += 1
     return size
 
 
 @cache
-def _bands(percent: int, size: int) -> tuple[tuple[int, int], ...]:
-    """(band, number of blocks) under which a large set of this size is posted."""
+def _bands(percent: int, size: int) -> tuple[tuple[int, int, int], ...]:
+    """(band, blocks, spare blocks) under which a large set of this size is posted."""
     low, band, below = boundary(percent) + 1, 0, 0
     growth = max(150, 10_000 // percent + 10)  # a set's partners lie in its own band or a neighbouring one
     while size >= (high := low * growth // 100 + 1):
         low, band, below = high, band + 1, low
-    own = [(band, _blocks(high - 1, percent))]
-    return tuple(own + [(band - 1, _blocks(low - 1, percent))] if band and _least_overlap(size, percent) < low else own)
+    own = [(band, *_blocks(low, high - 1, percent))]
+    return tuple(own + [(band - 1, *_blocks(below, low - 1, percent))] if band and _least_overlap(size, percent) < low else own)
 
 
 def postings(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -82,7 +91,7 @@ def postings(grams: np.ndarray, percent: int) -> np.ndarray:
         gone = np.array(list(combinations(range(size), size - c)), np.int64).reshape(comb(size, c), size - c)
         keys.append(mix(total - grams[gone].sum(axis=1, dtype=np.uint64) + np.uint64(c)))
     if size > boundary(percent):
-        for band, count in _bands(percent, size):
+        for band, count, spare in _bands(percent, size):
             block = ((grams >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
             sums, filled = np.zeros(count, np.uint64), np.zeros(count, bool)
             np.add.at(sums, block, grams)
@@ -90,9 +99,10 @@ def postings(grams: np.ndarray, percent: int) -> np.ndarray:
             salt = np.uint64((band + 1) << 40)
             keys.append(mix(sums + salt + np.arange(count, dtype=np.uint64))[filled])
             empty = np.flatnonzero(~filled)
-            if len(empty) > SPARE_BLOCKS:
-                sets = np.array(list(combinations(empty, SPARE_BLOCKS + 1)), np.uint64)
-                keys.append(mix(hash_ranges(sets.ravel(), np.arange(0, sets.size, SPARE_BLOCKS + 1), np.arange(0, sets.size, SPARE_BLOCKS + 1) + SPARE_BLOCKS + 1) + salt))
+            if len(empty) > spare:  # the blocks that agree may all be empty ones
+                sets = np.array(list(combinations(empty, spare + 1)), np.uint64)
+                at = np.arange(0, sets.size, spare + 1)
+                keys.append(mix(hash_ranges(sets.ravel(), at, at + spare + 1) + salt))
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
