@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
-from math import comb, exp, lgamma, log
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -50,17 +50,16 @@ def _least_overlap(size: int, percent: int) -> int:
 def _blocks(low: int, top: int, percent: int) -> tuple[int, int]:
     """(blocks, spare blocks) for pairs whose smaller set has ``low`` to ``top`` elements.
 
-    Blocks exceed the elements in which a pair can differ by one and the spare ones.  More
-    spare blocks cost a posting each, and save postings for combinations of empty blocks;
-    the number with the fewest expected postings is taken.
+    Blocks exceed the elements in which a pair can differ by one and the spare ones,
+    which are so many that a set hardly ever has more empty blocks than that.
     """
-    least = top * (100 - percent) // percent + 1
-
-    def cost(spare: int) -> float:
+    least, spare = top * (100 - percent) // percent + 1, 2
+    for _ in range(20):
         empty = (least + spare) * exp(-low / (least + spare))
-        return least + spare + exp(min(700.0, (spare + 1) * log(empty + 1e-300) - lgamma(spare + 2)))
-
-    spare = min(range(2, least + 10), key=cost)
+        spare = max(spare, ceil(empty + 4 * sqrt(empty)))
+        if 2 * spare > least:  # small sets, and low thresholds: blocks hold too few elements for more to help
+            spare = 2
+            break
     return least + spare, spare
 
 
