@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import jaccard, mixing, pieces, repeats, toxicity
-from strata.llm.graph import use_checkpoints
+from strata.llm.graph import use_checkpoints, written
 from strata.llm.jobs import PIECE_MODEL
 
 
@@ -26,10 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose 5-word n-grams agree to 80 % or more, and each repeated row once."""
-    groups = jaccard.near_duplicates(docs, length=5, percent=80)
-    later = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    copies = docs.join(later, "doc_id", "left_anti")
-    return copies.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+    groups = written(jaccard.near_duplicates(docs, length=5, percent=80))
+    firsts = docs.join(written(groups.where("component_id <> doc_id").select("doc_id").distinct()), "doc_id", "left_anti")
+    repeated = written(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    once = firsts.where("doc_id is not null").join(repeated, "doc_id", "left_anti")  # only the others are shuffled with their texts
+    some = firsts.join(repeated, "doc_id", "left_semi").unionByName(firsts.where("doc_id is null")).withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"])
+    return once.unionByName(some.drop("_hash")).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

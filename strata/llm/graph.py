@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def use_checkpoints(spark: SparkSession) -> None:
     context.setCheckpointDir(folder)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The same rows, kept as Parquet in the checkpoint folder; joins then know their size, and broadcast them only if small."""
+    use_checkpoints(rows.sparkSession)
+    path = f"{rows.sparkSession.sparkContext.getCheckpointDir()}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _with_least(edges: DataFrame) -> DataFrame:
     """Add ``least``, the smallest neighbour of ``a`` or ``a`` itself; the edges are shuffled once."""
     edges = edges.repartition("a")

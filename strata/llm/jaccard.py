@@ -9,7 +9,8 @@ least ``percent`` / 100.  Candidates come from two kinds of posting:
 * **Heavy, large sets.**  A fixed rule splits the n-gram space into more blocks than
   two linked sets can have differing elements, so at least one block holds the same
   elements in both.  Large sets post one entry per block to inverted lists, which are
-  then scanned.
+  then scanned.  A linked set shares at least as many lists as it has blocks to spare;
+  sets that share fewer, as those with one common passage do, are left out of the scan.
 
 The boundary is the largest set size at which listing subsets costs no more than
 scanning lists.  Lists are scanned against their first member only, which gives
@@ -23,20 +24,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
-from math import ceil, comb, exp, sqrt
+from math import comb
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.graph import components
+from strata.llm.graph import components, written
 from strata.llm.identity import NO_ID
 from strata.llm.words import chunks, hash_ranges, mix, signed, split_words, windows
 
 #: What scanning one inverted list costs, in subsets listed.
 SCAN_COST = 8
+#: Ways to split n-grams into blocks before single n-grams are posted, and more kinds of posting than a set can have.
+_SPLITS, KINDS = 3, 4096
 #: Documents and bytes of text in one block of a comparison, on average at most.
 BLOCK_DOCS, BLOCK_BYTES = 2_000, 3_000_000
 #: N-grams shared by more documents than this are counted by matrix product.
@@ -47,27 +50,21 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _blocks(low: int, top: int, percent: int) -> tuple[int, int]:
-    """(blocks, spare blocks) for pairs whose smaller set has ``low`` to ``top`` elements.
+def _blocks(top: int, percent: int) -> tuple[int, int]:
+    """(blocks, spare blocks) for pairs whose smaller set has up to ``top`` elements.
 
-    Blocks exceed the elements in which a pair can differ by one and the spare ones,
-    which are so many that a set hardly ever has more empty blocks than that.
+    Blocks exceed the elements in which a pair can differ by one and the spare ones.
     """
-    least, spare = top * (100 - percent) // percent + 1, 2
-    for _ in range(20):
-        empty = (least + spare) * exp(-low / (least + spare))
-        spare = max(spare, ceil(empty + 4 * sqrt(empty)))
-        if 2 * spare > least:  # small sets, and low thresholds: blocks hold too few elements for more to help
-            spare = 2
-            break
-    return least + spare, spare
+    differ = top * (100 - percent) // percent
+    spare = max(2, differ // 4)
+    return differ + 1 + spare, spare
 
 
 @cache
 def boundary(percent: int) -> int:
     """Largest set size for which listing subsets costs no more than scanning lists."""
     size = 1
-    while sum(comb(size + 1, c) for c in range(_least_overlap(size + 1, percent), size + 2)) <= SCAN_COST * _blocks(size + 1, size + 1, percent)[0]:
+    while sum(comb(size + 1, c) for c in range(_least_overlap(size + 1, percent), size + 2)) <= SCAN_COST * _blocks(size + 1, percent)[0]:
         size += 1
     return size
 
@@ -76,34 +73,52 @@ def boundary(percent: int) -> int:
 def _bands(percent: int, size: int) -> tuple[tuple[int, int, int], ...]:
     """(band, blocks, spare blocks) under which a large set of this size is posted."""
     low, band, below = boundary(percent) + 1, 0, 0
-    growth = max(150, 10_000 // percent + 10)  # a set's partners lie in its own band or a neighbouring one
+    growth = max(125, 10_000 // percent + 1)  # a set's partners lie in its own band or a neighbouring one
     while size >= (high := low * growth // 100 + 1):
         low, band, below = high, band + 1, low
-    own = [(band, *_blocks(low, high - 1, percent))]
-    return tuple(own + [(band - 1, *_blocks(below, low - 1, percent))] if band and _least_overlap(size, percent) < low else own)
+    own = [(band, *_blocks(high - 1, percent))]
+    return tuple(own + [(band - 1, *_blocks(low - 1, percent))] if band and _least_overlap(size, percent) < low else own)
+
 
+def _block_postings(grams: np.ndarray, band: int, count: int, spare: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """(keys, split, least number of them that a linked set shares) for one band.
 
-def postings(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's postings; two sets that link have a key in common."""
-    size, keys = len(grams), []
+    Two linked sets agree on more than ``spare`` blocks.  Only if a set has more
+    empty blocks than that can all of these be empty, in both sets; such sets post
+    under another split too, and in the end under single n-grams.
+    """
+    for split in range(_SPLITS):
+        salt = np.uint64((band * (_SPLITS + 1) + split + 1) << 40)
+        block = ((mix(grams + salt) >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
+        sums, filled = np.zeros(count, np.uint64), np.zeros(count, bool)
+        np.add.at(sums, block, grams)
+        filled[block] = True
+        least = spare + 1 - (count - int(filled.sum()))
+        yield mix(sums + salt + np.arange(count, dtype=np.uint64))[filled], split, max(1, least)
+        if least > 0:
+            return
+    salt = np.uint64((band * (_SPLITS + 1) + _SPLITS + 1) << 40)
+    yield mix(np.sort(grams)[: count - spare] + salt), _SPLITS, 1
+
+
+def postings(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set's postings, and the kind of each.
+
+    Two sets that link have a kind of which each shares at least as many keys as
+    the kind demands, which is ``kind // KINDS``.
+    """
+    size, found = len(grams), []
     total = grams.sum(dtype=np.uint64)
     for c in range(_least_overlap(size, percent), min(size, boundary(percent)) + 1):
         gone = np.array(list(combinations(range(size), size - c)), np.int64).reshape(comb(size, c), size - c)
-        keys.append(mix(total - grams[gone].sum(axis=1, dtype=np.uint64) + np.uint64(c)))
+        found.append((mix(total - grams[gone].sum(axis=1, dtype=np.uint64) + np.uint64(c)), KINDS))
     if size > boundary(percent):
         for band, count, spare in _bands(percent, size):
-            block = ((grams >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
-            sums, filled = np.zeros(count, np.uint64), np.zeros(count, bool)
-            np.add.at(sums, block, grams)
-            filled[block] = True
-            salt = np.uint64((band + 1) << 40)
-            keys.append(mix(sums + salt + np.arange(count, dtype=np.uint64))[filled])
-            empty = np.flatnonzero(~filled)
-            if len(empty) > spare:  # the blocks that agree may all be empty ones
-                sets = np.array(list(combinations(empty, spare + 1)), np.uint64)
-                at = np.arange(0, sets.size, spare + 1)
-                keys.append(mix(hash_ranges(sets.ravel(), at, at + spare + 1) + salt))
-    return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
+            for keys, split, least in _block_postings(grams, band, count, spare):
+                found.append((keys, least * KINDS + band * (_SPLITS + 1) + split + 1))
+    if not size:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate([k for k, _ in found]), np.repeat([kind for _, kind in found], [len(k) for k, _ in found])
 
 
 def gram_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -130,9 +145,9 @@ def _sizes(length: int):
 def _posting_rows(length: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            keys = [postings(s, percent) for s in gram_sets(batch.column("text"), length)]
+            keys, kinds = zip(*(postings(s, percent) for s in gram_sets(batch.column("text"), length)))
             docs = np.repeat(batch.column("_doc").to_numpy(), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(keys))), pa.array(docs)], ["key", "doc"])
+            yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(keys))), pa.array(docs), pa.array(np.concatenate(kinds))], ["key", "doc", "kind"])
 
     return rows
 
@@ -207,6 +222,12 @@ def _links(percent: int):
     return links
 
 
+def _with_head(lists: DataFrame) -> DataFrame:
+    """Lists of two documents or more, with the first document of each as ``head``."""
+    members = Window.partitionBy("key")
+    return lists.withColumns({"head": F.min("doc").over(members), "last": F.max("doc").over(members)}).where("head <> last").drop("last")
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -226,15 +247,16 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     firsts = texts.groupBy("_h1", "_h2").agg(F.min("_doc").alias("first"))
     copies = texts.where("any").join(firsts, ["_h1", "_h2"]).where("_doc <> first").select(F.col("_doc").alias("a"), F.col("first").alias("b"))
 
-    lists = docs.mapInArrow(_posting_rows(length, percent), "key long not null, doc long not null").repartition("key")
-    heads = lists.groupBy("key").agg(F.min("doc").alias("head"), F.max("doc").alias("last")).where("head <> last")
-    likely = components(lists.join(heads, "key").where("doc <> head").select("doc", "head"))
+    lists = docs.mapInArrow(_posting_rows(length, percent), "key long not null, doc long not null, kind long not null")
+    shared = _with_head(lists).withColumn("keys", F.count("*").over(Window.partitionBy("doc", "kind")))
+    shared = shared.where(F.col("keys") >= F.floor(F.col("kind") / KINDS)).select("key", "doc")
+    likely = components(_with_head(shared).where("doc <> head").select("doc", "head"))
 
     members = likely.unionByName(likely.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "_doc")
     members = members.join(firsts.select(F.col("first").alias("_doc"), "_h1", "_h2"), "_doc")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
     clusters = members.join(texts, ["_doc", "_h1", "_h2"]).groupBy("root").agg(parts.alias("parts"), F.count("*").alias("docs")).where("docs > 1")
-    members = members.join(clusters, "root").select("_doc", "_h1", "_h2", F.col("root").alias("cluster"), "parts")
+    members = written(members.join(clusters, "root").select("_doc", "_h1", "_h2", F.col("root").alias("cluster"), "parts"))
     sets = docs.withColumns(dict(zip(("_h1", "_h2"), same_text))).join(members, ["_doc", "_h1", "_h2"]).mapInArrow(
         _set_rows(length), "doc long, cluster long, parts int, grams array<long>")
 
