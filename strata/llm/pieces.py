@@ -28,7 +28,7 @@ UNKNOWN_COST = 10.0
 PREFIX_BITS = 21
 _PREFIX_MASK = np.uint64((1 << PREFIX_BITS) - 1)
 #: Text bytes encoded at once: a unit that occurs again among them is solved once.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 
 @dataclass
