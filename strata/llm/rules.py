@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graph import use_checkpoints
+from strata.llm.graph import written
 
 SYMBOLS = "#*$%&|<>"
 #: Common words of English, French, German and Spanish.
@@ -108,8 +108,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and fail.  A null or rare language is held against
     all text.  Repeated rows are judged alike; columns other than these three are ignored.
     """
-    use_checkpoints(docs.sparkSession)
-    measured = measure(docs).checkpoint()
+    measured = written(measure(docs))
     known = references(measured)
     own = F.broadcast(known.where("language is not null"))  # at most 1 / LEAST_SHARE rows
     every = F.broadcast(known.where("language is null").select(F.col("classes_reference").alias("c"), F.col("common_reference").alias("w")))
