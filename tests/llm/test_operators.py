@@ -226,3 +226,20 @@ def test_empty_tables(spark, docs):
                    neighbours.nearest(neighbours.build_index(vectors), vectors), extraction.main_text(pages),
                    toxicity.score(none, toxicity.fit(labelled, none)), quality.score(none, quality.fit(labelled, none))):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85])
+@pytest.mark.parametrize("size", [8, 25, 60, 300, 1100])
+def test_linked_sets_share_the_postings_that_their_kind_demands(size, percent):
+    random = np.random.default_rng(size)
+    for _ in range(20):
+        whole = random.integers(0, 2**63, size, dtype=np.uint64)
+        both = -(-percent * size // 100)
+        cut = int(random.integers(both, size + 1))  # elements of the union go to one set, the other or both
+        keys = [jaccard.postings(s, percent) for s in (whole[:cut], np.concatenate((whole[:both], whole[cut:])))]
+        common = np.intersect1d(keys[0][0], keys[1][0])
+        enough = []
+        for key, kind in keys:
+            shared = np.isin(key, common)
+            enough.append({int(k) % jaccard.KINDS for k in np.unique(kind[shared]) if (kind[shared] == k).sum() >= k // jaccard.KINDS})
+        assert enough[0] & enough[1]
