@@ -19,7 +19,7 @@ RANGES_PER_SHARD, RANGE_BYTES = 64, 128_000_000
 SAMPLES_PER_RANGE = 30
 #: A range is overfull when it holds more than this many times the average.
 OVERFULL = 2.0
-FIRST = -(2**63)
+FIRST, LAST = -(2**63), 2**63 - 1
 
 
 def range_of(splits: np.ndarray, key: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -32,12 +32,18 @@ def range_of(splits: np.ndarray, key: np.ndarray, doc: np.ndarray) -> np.ndarray
 
 
 def _quantiles(sample: pd.DataFrame, count: int) -> np.ndarray:
-    """Splitters at equal steps through a sample; within a single key they also name a document."""
+    """Splitters at equal steps through a sample.
+
+    A key with the samples of half a range is set apart from the keys after it, and one
+    with those of more than a range is parted by document; other keys stay whole.
+    """
     sample = sample.sort_values(["key", "doc"])
-    at = np.arange(1, count) * len(sample) // max(1, count)
-    some = sample.iloc[np.unique(at)] if len(sample) else sample
-    alone = sample["key"].nunique() == 1
-    return np.array([(k, d if alone else FIRST) for k, d in zip(some["key"], some["doc"])], [("key", np.int64), ("doc", np.int64)])
+    some = sample.iloc[np.unique(np.arange(1, count) * len(sample) // max(1, count))] if len(sample) else sample
+    drawn = sample["key"].value_counts()
+    splits = [(k, FIRST) for k in some["key"]]
+    splits += [(min(k + 1, LAST), FIRST) for k in some["key"].unique().tolist() if 2 * drawn[k] > SAMPLES_PER_RANGE]
+    splits += [(k, d) for k, d in zip(some["key"], some["doc"]) if drawn[k] > SAMPLES_PER_RANGE]
+    return np.unique(np.array(splits, [("key", np.int64), ("doc", np.int64)]))
 
 
 def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -56,7 +62,9 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64("_key", "_id", F.lit("draw")), 11) / float(2**53)
 
     def sample(rows: DataFrame, per_byte: float) -> pd.DataFrame:
-        return rows.where(draw < F.col("size") * per_byte).select(F.col("_key").alias("key"), F.col("_id").alias("doc")).toPandas()
+        times = F.floor(F.col("size") * per_byte + draw)  # large documents are drawn more than once
+        drawn = rows.select(F.col("_key").alias("key"), F.col("_id").alias("doc"), times.alias("times")).where("times > 0").toPandas()
+        return drawn.loc[drawn.index.repeat(drawn["times"]), ["key", "doc"]]
 
     def ranged(splits: np.ndarray) -> DataFrame:
         @F.pandas_udf("int")
@@ -65,7 +73,7 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
 
         return docs.withColumn("_range", find("_key", "_id"))
 
-    splits = np.unique(_quantiles(sample(docs, ranges * SAMPLES_PER_RANGE / max(1, total)), ranges))
+    splits = _quantiles(sample(docs, ranges * SAMPLES_PER_RANGE / max(1, total)), ranges)
     while True:
         measured = ranged(splits).groupBy("_range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.min(F.struct("_key", "_id")) != F.max(F.struct("_key", "_id")))
         measured = measured.toPandas().set_axis(["range", "bytes", "rows", "mixed"], axis=1).sort_values("range")

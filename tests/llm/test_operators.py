@@ -157,6 +157,16 @@ def test_shards_are_gapless_and_even(spark, docs, texts):
     assert len(size) == 4 and size.max() < 1.05 * size.mean()
 
 
+def test_shards_part_a_text_that_a_third_of_all_documents_repeat(spark):
+    hot = F.col("id") % 3 == 0
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(hot, F.lit("copy " * 20)).otherwise(F.rpad(F.col("id").cast("string"), 100, "-")).alias("text"))
+    got = shards.assign_shards(rows, 16).toPandas()
+    size = got.groupby("shard")["size"].sum()
+    assert len(got) == 30_000 and len(size) == 16 and size.max() < 1.05 * size.mean()
+    for _, own in got.groupby("shard"):
+        assert sorted(own["slot"]) == list(range(len(own)))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     points = [(i, rng.normal(size=8).tolist()) for i in range(1500)] + [(i, [1.0] * 8) for i in range(1500, 1600)]
