@@ -25,8 +25,6 @@ COMMON_WORDS = (
 #: Texts of fewer words are held to the base rules only: their histograms say little.
 MIN_WORDS = 100
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.2, 0.24
-#: A language with less than this share of all words is held against all text together.
-LEAST_SHARE = 0.001
 #: Up to so many different repeated windows are looked up one by one.
 _FEW = 40
 
@@ -85,15 +83,16 @@ def distance(counts: Column, total: Column, reference: Column, reference_total:
 
 
 def references(measured: DataFrame) -> DataFrame:
-    """Summed histograms of each language, and with ``language`` null those of all text.
-
-    Only languages with ``LEAST_SHARE`` of all words have a row, which bounds the rows at 1 / ``LEAST_SHARE`` + 1.
-    """
+    """Summed histograms of each language that has a word, one row per ``language``."""
     sums = [F.array(*(F.sum(F.col(c)[i]) for i in range(n))).alias(f"{c}_reference") for c, n in (("classes", 5), ("common", len(COMMON_WORDS) + 1))]
-    by_language = measured.where("lang is not null").groupBy(F.col("lang").alias("language")).agg(F.sum("n_words").alias("words"), *sums)
-    everything = measured.agg(F.sum("n_words").alias("all_words"), *sums)
-    large = by_language.join(F.broadcast(everything.select("all_words")), F.expr(f"words >= {LEAST_SHARE} * all_words and words > 0"))
-    return large.select("language", "classes_reference", "common_reference").unionByName(everything.select(F.lit(None).cast("string").alias("language"), "classes_reference", "common_reference"))
+    return measured.where("lang is not null and n_words > 0").groupBy(F.col("lang").alias("language")).agg(*sums)
+
+
+def with_distances(rows: DataFrame) -> DataFrame:
+    """Add ``class_distance`` and ``word_distance`` from the reference in the same row."""
+    total = lambda c: _sum(F.col(c))
+    return rows.withColumns({name: distance(F.col(c), total(c), F.col(f"{c}_reference"), total(f"{c}_reference"))
+                             for name, c in (("class_distance", "classes"), ("word_distance", "common"))})
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
@@ -105,21 +104,17 @@ def apply_rules(docs: DataFrame) -> DataFrame:
       occur twice or more,
     * ``kept``: passes the base rules and, with ``MIN_WORDS`` words or more, lies within both distances.
 
-    Null and empty texts have no words and fail.  A null or rare language is held against
-    all text.  Repeated rows are judged alike; columns other than these three are ignored.
+    Null and empty texts have no words and fail.  However rare a language is, its
+    documents are held against its own text only.  A document without a language is held
+    against the one whose common words are nearest, or to the base rules if there is none.
+    Repeated rows are judged alike; columns other than these three are ignored.
     """
     measured = written(measure(docs))
-    known = references(measured)
-    own = F.broadcast(known.where("language is not null"))  # at most 1 / LEAST_SHARE rows
-    every = F.broadcast(known.where("language is null").select(F.col("classes_reference").alias("c"), F.col("common_reference").alias("w")))
-    rows = measured.join(own, F.col("lang") == F.col("language"), "left").join(every, F.lit(True), "left")
-    rows = rows.withColumns({"c": F.coalesce("classes_reference", "c"), "w": F.coalesce("common_reference", "w")})
-    rows = rows.withColumns({f"{c}_total": _sum(F.col(c)) for c in ("classes", "common", "c", "w")})
-    rows = rows.withColumns({
-        "class_distance": distance(F.col("classes"), F.col("classes_total"), F.col("c"), F.col("c_total")),
-        "word_distance": distance(F.col("common"), F.col("common_total"), F.col("w"), F.col("w_total")),
-        "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-    })
+    known = written(references(measured))
+    rows = with_distances(measured.where("lang is not null").join(known, F.col("lang") == F.col("language"), "left"))
+    unnamed = measured.where("lang is null").withColumn("_row", F.monotonically_increasing_id()).join(known, F.lit(True), "left")
+    nearest = F.min_by(F.struct(*rows.columns), F.struct("word_distance", "class_distance", F.coalesce("language", F.lit(""))))
+    rows = rows.unionByName(with_distances(unnamed).groupBy("_row").agg(nearest.alias("_near")).select("_near.*"))
+    rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     near = (F.col("n_words") < MIN_WORDS) | ((F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE))
-    return rows.withColumn("kept", ~F.col("base_failed") & near).drop("classes", "common", "language", "classes_reference", "common_reference", "c", "w",
-                                                             "classes_total", "common_total", "c_total", "w_total")
+    return rows.withColumn("kept", ~F.col("base_failed") & near).drop("classes", "common", "language", "classes_reference", "common_reference")

@@ -132,6 +132,20 @@ def test_quality_rule_counts(docs, texts):
     assert got == want
 
 
+def test_rare_and_unnamed_languages_are_held_against_their_own_text(spark):
+    rng = random.Random(8)
+
+    def text(common, size):  # made-up words between common ones
+        return " ".join(rng.choice(common) if rng.random() < 0.5 else "".join(rng.choices("abcdefgh", k=5)) for _ in range(size))
+
+    english, german = ["the", "of", "and", "to"], ["der", "die", "und", "das"]
+    rows = [(i, text(english, 6000), "en") for i in range(150)] + [(1000 + i, text(german, 200), "de") for i in range(4)]
+    rows += [(2000, text(german, 200), None), (2001, text(english, 200), None), (2002, text(english, 200).upper(), None)]
+    kept = {r.doc_id: r.kept for r in rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert len(kept) == len(rows)
+    assert {i for i, k in kept.items() if not k} == {2002}
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix_sources(docs).select("source", "size", "source_size", "target", "taken", "positions").collect()
     assert len(rows) == len(texts) and all(r.taken <= 2 * r["size"] and len(r.positions) * r["size"] == r.taken for r in rows)
