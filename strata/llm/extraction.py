@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.llm.graph import use_checkpoints
 
 #: Elements whose content is never text of the article.
-HIDDEN = frozenset("script style noscript template head title nav header footer aside form button select textarea iframe svg canvas object dialog menu".split())
+HIDDEN = frozenset("script style noscript template head title nav header footer aside button select textarea label iframe svg canvas object dialog menu".split())
 #: Elements that end a block of text where they start or end.
 BLOCK = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,7 +28,11 @@ RAW = frozenset("script style textarea title noscript iframe".split())
 #: Containers that may hold an article.
 CONTAINERS = frozenset("article main section div td body center".split())
 #: Words in a class, id or role that mark other matter.
-OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|recommend\w*|comments?|replies|reply|disqus|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|masthead|pagination|pager|widget|login|search|toolbar|tags)(?:$|[\s_-])", re.I)
+OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|recommend\w*|comments?|replies|reply|disqus|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|masthead|pagination|pager|widget|login|search|toolbar|tags)(?=$|[\s_-])", re.I)
+#: Those of them that name matter which can outweigh a short article.
+APART = re.compile(r"ads?$|advert|banner|sponsor|promo|cookie|consent|notice|alert|popup|modal|newsletter|related|recommend|comment|repl|disqus")
+#: Names that tell how a page is laid out, not what the element holds.
+STATE = re.compile(r"(?<![\w-])(?:has|with|no|without)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled)(?![\w-])", re.I)
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: An element that closes an open one of the second kind when it starts.
@@ -38,19 +43,43 @@ BROADCAST_CHARS = 30_000_000
 SALTS = 32
 
 
-def read_blocks(html: str) -> list[tuple[str, str, bool]]:
-    """The page's text blocks in order, as (path of containers, text, whether it is mostly link text).
+@dataclass
+class Marked:
+    """An element whose names, or a form whose tag, mark other matter."""
 
-    Hidden elements and those marked as other matter give no blocks.
+    header: bool  # marked as a header only
+    apart: bool
+    held: int = 0  # characters of running text
+    headline: bool = False
+
+    def hides(self, running: int) -> bool:
+        """Whether its blocks are other matter, rather than an article in a marked wrapper or an article's headline."""
+        if self.headline and self.header:
+            return False
+        return 2 * self.held <= running or self.apart and not self.headline
+
+
+def read_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
+    """The page's text blocks in order, as (path of containers, text, whether it is mostly link text, whether it is a main headline).
+
+    Hidden elements give no blocks, nor do those marked as other matter unless they wrap most of the page's running text.
     """
     blocks, text, linked = [], [], [0, 0]
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, hidden
-    at = links = 0
+    stack: list[tuple[str, str, bool, tuple[Marked, ...]]] = [("", "", False, ())]  # tag, path, hidden, marked elements around
+    at = links = running = 0
+    headline = False
 
     def close_block() -> None:
+        nonlocal running
         joined = SPACE.sub(" ", unescape("".join(text))).strip()
         if joined:
-            blocks.append((stack[-1][1], joined, 2 * linked[1] > linked[0]))
+            link, marks = 2 * linked[1] > linked[0], stack[-1][3]
+            blocks.append((stack[-1][1], joined, link, headline and not link, marks))
+            if not link:
+                running += len(joined)
+                for mark in marks:
+                    mark.held += len(joined)
+                    mark.headline |= headline
         text.clear()
         linked[:] = [0, 0]
 
@@ -68,6 +97,7 @@ def read_blocks(html: str) -> list[tuple[str, str, bool]]:
         tag, closing = token[2].lower(), bool(token[1])
         if tag in BLOCK:
             close_block()
+            headline = tag == "h1" and not closing
         elif tag == "br":
             add(" ")
         if tag == "a":
@@ -84,27 +114,31 @@ def read_blocks(html: str) -> list[tuple[str, str, bool]]:
             path = stack[-1][1]
             if tag in CONTAINERS:
                 path += "/" + tag + "".join("." + re.sub(r"\d+", "0", n) for n in names.split()[:2])
-            headline = tag == "header" and ("/article" in stack[-1][1] or "/main" in stack[-1][1])  # the article's own header
-            other = names and tag not in ("html", "body", "article", "main") and OTHER.search(names)
-            hidden = stack[-1][2] or tag in HIDDEN and not headline or bool(other)
+            own_header = tag == "header" and ("/article" in stack[-1][1] or "/main" in stack[-1][1])  # the article's own header
+            other = names and tag not in ("html", "body", "article", "main") and OTHER.search(names) and OTHER.findall(STATE.sub("", names))
+            hidden = stack[-1][2] or tag in HIDDEN and not own_header or bool(other) and tag not in BLOCK
+            marks = stack[-1][3]
+            if not hidden and (other or tag == "form"):
+                words = [w.strip(" \t\n\r\f_-").lower() for w in other or ()]
+                marks += (Marked(bool(words) and set(words) <= {"header", "headers"} and "site" not in names.lower(), any(APART.match(w) for w in words)),)
             if tag in RAW:  # its content isn't markup
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             elif tag in BLOCK or tag in HIDDEN or tag in CONTAINERS or hidden != stack[-1][2]:
-                stack.append((tag, path, hidden))
+                stack.append((tag, path, hidden, marks))
     add(html[at:])
     close_block()
-    return blocks
+    return [block for *block, marks in blocks if not any(mark.hides(running) for mark in marks)]
 
 
 def within(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
-def best_container(blocks: list[tuple[str, str, bool]]) -> tuple[str, float]:
+def best_container(blocks: list[tuple[str, str, bool, bool]]) -> tuple[str, float]:
     """The deepest container that holds nearly all running text, and its score."""
     weight: dict[str, float] = {}
-    for path, text, link in blocks:
+    for path, text, link, _ in blocks:
         steps = path.split("/")
         for i in range(2, len(steps) + 1):
             key = "/".join(steps[:i])
@@ -139,10 +173,10 @@ def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = []
         for html, path in zip(frame["html"], frame["path"]):
             blocks = read_blocks(html or "")
-            own = [text for at, text, _ in blocks if path and within(at, path)]
+            own = [text for at, text, *_ in blocks if path and within(at, path)]
             if not own and blocks:  # a page unlike the others of its host
                 path, _ = best_container(blocks)
-                own = [text for at, text, _ in blocks if within(at, path)]
+                own = [text for at, text, *_ in blocks if within(at, path)]
             texts.append("\n\n".join(own))
         yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
 

@@ -206,6 +206,22 @@ def test_main_text(spark):
     assert got[:4] == [(1, text), (1, text), (2, ""), (3, "")]
 
 
+LONG = " ".join(["Running text of an article that goes on for a while."] * 12)
+
+
+@pytest.mark.parametrize("body,want", [
+    (f"<div class='content has-sidebar'><p>{LONG}</p><div class=sidebar>Links</div></div>", [LONG]),
+    (f"<div id=page class=with-header><div class=site-header>Site</div><p>{LONG}</p></div>", [LONG]),
+    (f"<div class='layout sidebar'><p>{LONG}</p></div>", [LONG]),
+    (f"<form><label>Search</label><input><button>Go</button><p>{LONG}</p></form>", [LONG]),
+    (f"<article><div class=article-header><h1>Head</h1></div><p>{LONG}</p></article>", ["Head", LONG]),
+    (f"<article><h1>Head</h1><p>Short.</p></article><div class=comments><p>{LONG}</p></div>", ["Head", "Short."]),
+    (f"<article></article><div class=ad>{LONG}</div>", []),
+])
+def test_marked_elements_hide_other_matter_only(body, want):
+    assert [text for _, text, *_ in extraction.read_blocks(body)] == want
+
+
 def test_models_on_held_out_rows(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bcdfg" for b in ("an", "or", "it", "ul", "es")]
