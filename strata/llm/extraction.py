@@ -1,13 +1,14 @@
 """Main text of web pages, by a consensus on where each host keeps it.
 
-Every page votes: its containers are scored by the running text they hold, less
-links and boilerplate, and the best one's path of tags and classes, with digits
-taken out, gets the page's vote.  The votes are summed per host in Spark, and each
+Every page votes: the smallest container that holds its headline and running text,
+leaving out links and boilerplate, gets the page's vote by its path of tags and
+classes, with digits taken out.  The votes are summed per host in Spark, and each
 page is then read again at its host's winning path.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,6 +39,10 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 #: An element that closes an open one of the second kind when it starts.
 CLOSES = {"li": {"li"}, "p": {"p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 SPACE = re.compile(r"\s+")
+#: Running text of fewer words may be left outside the container: dates, bylines, labels.
+FEW_WORDS = 10
+#: A page is read at its host's path if that holds this share of the running text in its own container.
+HOST_SHARE = 0.8
 #: Host paths are broadcast up to this many characters, and joined by shuffling beyond it.
 BROADCAST_CHARS = 30_000_000
 SALTS = 32
@@ -135,18 +140,24 @@ def within(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
+def running_text(blocks: list[tuple[str, str, bool, bool]], container: str = "") -> int:
+    """Characters of running text in a container."""
+    return sum(len(text) for path, text, link, _ in blocks if not link and within(path, container))
+
+
 def best_container(blocks: list[tuple[str, str, bool, bool]]) -> tuple[str, float]:
-    """The deepest container that holds nearly all running text, and its score."""
-    weight: dict[str, float] = {}
-    for path, text, link, _ in blocks:
-        steps = path.split("/")
-        for i in range(2, len(steps) + 1):
-            key = "/".join(steps[:i])
-            weight[key] = weight.get(key, 0) + (-0.5 if link else 1) * len(text)
-    if not weight:
+    """The smallest container that holds the headline and all running text but short fragments, and its score.
+
+    An article element is never parted.
+    """
+    telling = [path for path, text, link, headline in blocks if headline or not link and len(text.split()) >= FEW_WORDS]
+    paths = telling or [path for path, _, link, _ in blocks if not link] or [path for path, *_ in blocks]
+    if not paths:
         return "", 0.0
-    most = max(weight.values())
-    return max((p for p in weight if weight[p] >= 0.8 * most), key=lambda p: (p.count("/"), weight[p], p)), max(0.0, most)
+    steps = os.path.commonprefix([path.split("/") for path in paths])
+    article = next((i for i, step in enumerate(steps) if step.split(".")[0] == "article"), len(steps))
+    container = "/".join(steps[: article + 1])
+    return container, float(running_text(blocks, container))
 
 
 def host_of(url: Column) -> Column:
@@ -173,11 +184,10 @@ def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = []
         for html, path in zip(frame["html"], frame["path"]):
             blocks = read_blocks(html or "")
-            own = [text for at, text, *_ in blocks if path and within(at, path)]
-            if not own and blocks:  # a page unlike the others of its host
-                path, _ = best_container(blocks)
-                own = [text for at, text, *_ in blocks if within(at, path)]
-            texts.append("\n\n".join(own))
+            best, held = best_container(blocks)
+            if not path or not any(within(at, path) for at, *_ in blocks) or running_text(blocks, path) < HOST_SHARE * held:
+                path = best  # a page unlike the others of its host
+            texts.append("\n\n".join(text for at, text, *_ in blocks if within(at, path)))
         yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
 
 
@@ -187,8 +197,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     Returns ``page_id``, ``url`` and ``text``: the article's blocks in page order,
     parted by an empty line, with character references decoded and white space within
     a block turned into one space.  Null, empty and textless pages give an empty
-    text.  Pages without a readable url share the host "".  A page without the
-    host's winning path is read at its own best container.  Repeated rows and ids
+    text.  Pages without a readable url share the host "".  A page whose own
+    container holds clearly more than the host's winning path is read there.  Repeated rows and ids
     are treated one by one; further columns are ignored.
     """
     use_checkpoints(pages.sparkSession)

@@ -209,6 +209,23 @@ def test_main_text(spark):
 LONG = " ".join(["Running text of an article that goes on for a while."] * 12)
 
 
+@pytest.mark.parametrize("body,want", [
+    (f"<article><h1>Head</h1><p>A lead.</p><div class=body><p>{LONG}</p></div></article>", ["Head", "A lead.", LONG]),
+    (f"<div class=post><h1>Head</h1><div class=body><p>{LONG}</p></div></div><div class=date>Today</div>", ["Head", LONG]),
+])
+def test_main_text_keeps_what_stands_beside_the_longest_part(spark, body, want):
+    rows = [(1, "http://a.example/x", body)]
+    assert extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).first().text == "\n\n".join(want)
+
+
+def test_main_text_of_a_page_unlike_its_host(spark):
+    usual = f"<div class=story><p>{LONG}</p></div>"
+    other = f"<div class=story><p>Short.</p></div><div class=report><p>{LONG}</p></div>"
+    rows = [(i, "http://a.example/x", other if i == 9 else usual) for i in range(10)]
+    got = {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == LONG and LONG in got[9]
+
+
 @pytest.mark.parametrize("body,want", [
     (f"<div class='content has-sidebar'><p>{LONG}</p><div class=sidebar>Links</div></div>", [LONG]),
     (f"<div id=page class=with-header><div class=site-header>Site</div><p>{LONG}</p></div>", [LONG]),
