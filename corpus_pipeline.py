@@ -24,13 +24,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart by id and text.
+
+    It is the id itself, unless that is null or stands for several texts.  Such rows get
+    a number from a hash of both, which sorts after usual ids.
+    """
+    text = F.xxhash64("text")
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low <> high")
+    own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    rows = docs.join(written(shared.select("doc_id", F.lit(True).alias("_shared"))), "doc_id", "left")
+    return rows.withColumn("_row", F.when(F.col("doc_id").isNull() | F.col("_shared"), own).otherwise(F.col("doc_id").cast("long"))).drop("_shared")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose 5-word n-grams agree to 80 % or more, and each repeated row once."""
-    groups = written(jaccard.near_duplicates(docs, length=5, percent=80))
-    firsts = docs.join(written(groups.where("component_id <> doc_id").select("doc_id").distinct()), "doc_id", "left_anti")
-    repeated = written(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
-    once = firsts.where("doc_id is not null").join(repeated, "doc_id", "left_anti")  # only the others are shuffled with their texts
-    some = firsts.join(repeated, "doc_id", "left_semi").unionByName(firsts.where("doc_id is null")).withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"])
+    rows = with_row(docs)
+    groups = written(jaccard.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), length=5, percent=80).withColumnRenamed("doc_id", "_row"))
+    firsts = rows.join(written(groups.where("component_id <> _row").select("_row").distinct()), "_row", "left_anti")
+    repeated = written(groups.groupBy("_row").count().where("count > 1").select("_row"))
+    once = firsts.join(repeated, "_row", "left_anti")  # only the others are shuffled with their texts
+    some = firsts.join(repeated, "_row", "left_semi").withColumn("_hash", F.xxhash64("text")).dropDuplicates(["_row", "_hash"])
     return once.unionByName(some.drop("_hash")).select(*docs.columns)
 
 
@@ -39,8 +53,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without such a passage keep their white space.
     """
-    found = repeats.remove_repeats(docs, min_words=50).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("_kept"), "n_removed", "n_words")
-    rows = docs.join(found, "doc_id", "left").where("n_removed is null or n_removed < n_words")
+    rows = with_row(docs)
+    found = repeats.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), min_words=50).where("n_removed > 0")
+    found = found.select(F.col("doc_id").alias("_row"), F.col("kept_text").alias("_kept"), "n_removed", "n_words").dropDuplicates(["_row"])
+    rows = rows.join(found, "_row", "left").where("n_removed is null or n_removed < n_words")
     rows = rows.withColumn("text", F.coalesce("_kept", "text")).withColumn("n_chars", F.length("text").cast("long"))
     return rows.select(*docs.columns)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import extraction, jaccard, mixing, neighbours, pieces, quality, repeats, rules, shards, toxicity
 from strata.llm.graph import components
 
@@ -88,6 +89,17 @@ def test_near_duplicates(docs, texts, length, percent):
     assert jaccard.near_duplicates(docs, length, percent).count() == len(texts)
 
 
+def test_stages_tell_rows_apart_by_id_and_text(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(80)) for name in "abcd")
+    schema = "doc_id long, text string, n_chars long"
+    rows = [(1, a, 0), (2, a + " more", 0), (2, b, 0), (3, c, 0), (None, c + " more", 0), (None, d, 0), (None, d, 0)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, schema), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (2, b), (3, c), (None, d)])
+    rows = [(1, a, 0), (2, f"{a} {b}", 0), (2, c, 0), (None, f"{a} {d}", 0), (None, "few words", 0)]
+    cut = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, schema), "").collect()
+    assert Counter((r.doc_id, r.text) for r in cut) == Counter([(1, a), (2, b), (2, c), (None, d), (None, "few words")])
+
+
 def test_components(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, 200), (300, 100), (7, 7)]
     got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
