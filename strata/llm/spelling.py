@@ -212,9 +212,9 @@ def group_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     ``form_n`` is the form's count.  An empty vocabulary gives no rows.
     """
     words = written(words.select("word", F.col("n").cast("long")))
-    both_ways = "inline(array(struct(word, n, struct(-near_n as minus_n, near)), struct(near, near_n, struct(-n as minus_n, word as near)))) as (word, n, other)"
-    alone = words.select("word", "n", F.lit(None).cast("struct<minus_n:long,near:string>").alias("other"))
-    rows = near_words(words).selectExpr(both_ways).unionByName(alone)
+    both_ways = near_words(words).selectExpr("stack(2, word, n, -near_n, near, near, near_n, -n, word) as (word, n, minus_n, near)")
+    alone = words.select("word", "n", F.lit(None).cast("long").alias("minus_n"), F.lit(None).cast("string").alias("near"))
+    rows = both_ways.unionByName(alone).select("word", "n", F.when(F.col("near").isNotNull(), F.struct("minus_n", "near")).alias("other"))
     best = rows.groupBy("word").agg(F.first("n").alias("n"), F.count("other").alias("n_near"), F.min("other").alias("best"))
     kept = -F.col("best.minus_n") >= ratio * F.col("n")
     best = written(best.select("word", F.when(kept, F.col("best.near")).alias("form"), "n", "n_near", F.when(kept, -F.col("best.minus_n")).alias("form_n")))
