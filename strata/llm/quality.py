@@ -23,8 +23,6 @@ from strata.llm.words import Words, chunks, split_words
 
 BUCKETS, FORMS, SIZE = 8192, 1024, 24
 HIDDEN, ROUNDS, STEP = 32, 400, 0.01
-#: Examples of each label that a model is fitted on, at most.
-MAX_EXAMPLES = 8_000
 _INDEX = np.random.default_rng(7).choice([-1.0, 0.0, 1.0], (FORMS, SIZE), p=[0.15, 0.7, 0.15])
 
 
@@ -129,16 +127,14 @@ def _feature_rows(vectors: np.ndarray):
     return rows
 
 
-def fit(labelled: DataFrame, corpus: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+def fit(labelled: DataFrame, corpus: DataFrame) -> QualityModel:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1), with word vectors from all of ``corpus`` (``text``).
 
-    At most ``max_examples`` rows of each label are used, chosen by a hash of the id.
-    Rows without id, text or label are left out.
+    Every labelled row is used and its features reach the driver, so pass a bounded
+    number, as ``samples.labelled_texts`` returns.
     """
     vectors = word_vectors(corpus)
-    rows = labelled.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("label").cast("int")).where("doc_id is not null and text is not null")
-    chosen = [rows.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(max_examples) for label in (0, 1)]
-    found = chosen[0].unionByName(chosen[1]).mapInArrow(_feature_rows(vectors), "doc_id long, label int, x array<float>").toPandas().sort_values("doc_id", kind="stable")
+    found = labelled.select("doc_id", "label", "text").mapInArrow(_feature_rows(vectors), "doc_id long, label int, x array<float>").toPandas().sort_values("doc_id", kind="stable")
     width = features(pa.array([""]), vectors).shape[1]
     x = np.stack(found["x"].tolist()) if len(found) else np.zeros((1, width))
     return train(x.astype(np.float64), found["label"].to_numpy(float) if len(found) else np.ones(1), vectors)

@@ -4,8 +4,9 @@ Documents and examples are TF-IDF vectors over the terms that tell toxic example
 from clean ones.  For each document the examples with the largest cosine are found
 exactly: a block-max inverted index bounds what each block of examples can reach, and
 blocks are scored in falling order of that bound until none can change the result.
-The neighbours' labels are weighted by closeness, and a logistic curve fitted on
-the examples' own leave-one-out votes turns the vote into a probability.
+The neighbours' labels are weighted by closeness.  A logistic curve, fitted on the
+examples' own leave-one-out votes, turns the vote into a probability; it also sees how
+much of the text the telling terms make up, as one such word in a long text says little.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.graph import written
 from strata.llm.words import chunks, hash_ranges, mix, signed, split_words
 
-#: Examples of each label that a model is fitted on, at most.
-MAX_EXAMPLES = 6_000
+#: Terms that tell toxic examples from clean ones, at most.
 MAX_TERMS = 20_000
 #: How many times likelier a term must be in toxic examples than in clean ones.
 MIN_LIFT = 4.0
@@ -112,6 +113,11 @@ class Examples:
         return float((weight * toxic).sum() / (weight.sum() + 0.5)), float((cosine * toxic).max(initial=0))
 
 
+def _density(rows: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How much of each text its telling terms make up, on a scale that tells small shares apart."""
+    return np.log1p(1000 * np.bincount(rows, counts, len(sizes)) / np.maximum(sizes, 1))
+
+
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression with a constant last, by Newton's method."""
     x = np.column_stack((x, np.ones(len(x))))
@@ -132,12 +138,15 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, float, int]]]]:
         """Probability and evidence (example id, cosine, label) for each text."""
-        rows, columns, weights = self.examples.vectors(*term_counts(texts))
+        rows, terms, counts = term_counts(texts)
+        known = np.isin(terms, self.examples.terms)
+        votes, evidence = np.zeros((len(texts), 3)), [[] for _ in range(len(texts))]
+        votes[:, 2] = _density(rows[known], counts[known], np.bincount(rows, counts, len(texts)))
+        rows, columns, weights = self.examples.vectors(rows[known], terms[known], counts[known])
         cut = np.searchsorted(rows, np.arange(len(texts) + 1))
-        votes, evidence = np.zeros((len(texts), 2)), [[] for _ in range(len(texts))]
         for i in np.unique(rows):
             near, cosine = self.examples.nearest(columns[cut[i] : cut[i + 1]], weights[cut[i] : cut[i + 1]], NEIGHBOURS)
-            votes[i] = self.examples.vote(near, cosine)
+            votes[i, :2] = self.examples.vote(near, cosine)
             evidence[i] = list(zip(self.examples.ids[near].tolist(), cosine.tolist(), self.examples.toxic[near].tolist()))
         return self.probability(votes), evidence
 
@@ -147,8 +156,8 @@ def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, terms, counts = term_counts(batch.column("text"))
         cut = pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("label"), pa.ListArray.from_arrays(cut, pa.array(signed(terms))), pa.ListArray.from_arrays(cut, pa.array(counts.astype(np.int32)))],
-            ["doc_id", "label", "terms", "counts"])
+            [batch.column("doc_id"), batch.column("label"), pa.array(np.bincount(rows, counts, len(batch))), pa.ListArray.from_arrays(cut, pa.array(signed(terms))), pa.ListArray.from_arrays(cut, pa.array(counts.astype(np.int32)))],
+            ["doc_id", "label", "size", "terms", "counts"])
 
 
 def _frequency_rows(vocabulary: np.ndarray):
@@ -165,43 +174,61 @@ def _frequency_rows(vocabulary: np.ndarray):
     return rows
 
 
-def fit(labelled: DataFrame, corpus: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def _telling_terms(bags: DataFrame, clean: int, toxic: int) -> np.ndarray:
+    """Sorted hashes of the terms that are much likelier in toxic examples, counted in Spark."""
+    counts = bags.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("bad"))
+    lift = (F.col("bad") + 0.1) / (toxic + 1) / ((F.col("seen") - F.col("bad") + 0.5) / (clean + 1))
+    chance = F.col("seen") * (toxic / max(1, clean + toxic))
+    telling = counts.where((F.col("bad") - chance >= MIN_EXCESS * F.sqrt(chance)) & (lift >= MIN_LIFT))
+    found = telling.orderBy(lift.desc(), "term").limit(MAX_TERMS).select("term").toArrow()
+    return np.sort(found["term"].to_numpy().view(np.uint64))
+
+
+def _known_rows(vocabulary: np.ndarray):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, counts = (batch.column(c) for c in ("terms", "counts"))
+            size = terms.value_lengths().to_numpy(zero_copy_only=False)
+            row, flat = np.repeat(np.arange(len(batch)), size), terms.flatten().to_numpy().view(np.uint64)
+            known = np.flatnonzero(np.isin(flat, vocabulary))
+            cut = pa.array(np.searchsorted(row[known], np.arange(len(batch) + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "label", "size")), *(pa.ListArray.from_arrays(cut, c.flatten().take(pa.array(known))) for c in (terms, counts))],
+                ["doc_id", "label", "size", "terms", "counts"])
+
+    return rows
+
+
+def fit(labelled: DataFrame, corpus: DataFrame) -> ToxicityModel:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
 
-    At most ``max_examples`` rows of each label are used, chosen by a hash of the
-    id, so the model's size has a fixed bound.  Document frequencies are counted
-    over all of ``corpus`` (``text``).  Rows without id, text or label are left out.
+    Every labelled row becomes an example, so pass a bounded number, as
+    ``samples.labelled_texts`` returns.  Only their telling terms reach the driver.
+    Document frequencies are counted over all of ``corpus`` (``text``).
     """
-    rows = labelled.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("label").cast("int")).where("doc_id is not null and text is not null")
-    chosen = [rows.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(max_examples) for label in (0, 1)]
-    bags = chosen[0].unionByName(chosen[1]).mapInArrow(_bag_rows, "doc_id long, label int, terms array<long>, counts array<int>").toArrow().combine_chunks()
-    order = np.argsort(bags["doc_id"].to_numpy(), kind="stable")
-    bags = bags.take(pa.array(order))
-    ids, toxic = bags["doc_id"].to_numpy(), bags["label"].to_numpy().astype(np.int64)
-    lists = bags["terms"].combine_chunks()
+    schema = "doc_id long, label int, size double, terms array<long>, counts array<int>"
+    bags = written(labelled.select("doc_id", "label", "text").mapInArrow(_bag_rows, schema))
+    labels = {r["label"]: r["count"] for r in bags.groupBy("label").count().collect()}
+    vocabulary = _telling_terms(bags, labels.get(0, 0), labels.get(1, 0))
+    found = bags.mapInArrow(_known_rows(vocabulary), schema).toArrow().combine_chunks()
+    found = found.take(pa.array(np.argsort(found["doc_id"].to_numpy(), kind="stable")))
+    ids, toxic = found["doc_id"].to_numpy(), found["label"].to_numpy().astype(np.int64)
+    lists = found["terms"].combine_chunks()
     rows = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy(zero_copy_only=False)) if len(ids) else np.zeros(0, np.int64)
-    terms, counts = lists.flatten().to_numpy().view(np.uint64), bags["counts"].combine_chunks().flatten().to_numpy()
-
-    every, column = np.unique(terms, return_inverse=True)
-    seen = np.bincount(column, minlength=len(every))
-    bad = np.bincount(column, toxic[rows], len(every))
-    lift = (bad + 0.1) / (toxic.sum() + 1) / ((seen - bad + 0.5) / ((1 - toxic).sum() + 1))
-    chance = seen * toxic.mean() if len(ids) else seen
-    picked = np.flatnonzero((bad - chance >= MIN_EXCESS * np.sqrt(chance)) & (lift >= MIN_LIFT))
-    picked = np.sort(picked[np.lexsort((picked, -lift[picked]))[:MAX_TERMS]])
-    vocabulary = every[picked]
+    terms, counts = lists.flatten().to_numpy().view(np.uint64), found["counts"].combine_chunks().flatten().to_numpy()
 
     idf = np.ones(len(vocabulary))
     if len(vocabulary):
-        found = dict(corpus.select(F.col("text").cast("string")).mapInArrow(_frequency_rows(vocabulary), "term int, docs long").groupBy("term").agg(F.sum("docs")).collect())
-        idf = np.log((1 + found.get(-1, 0)) / (1 + np.array([found.get(i, 0) for i in range(len(vocabulary))]))) + 1
+        seen = dict(corpus.select(F.col("text").cast("string")).mapInArrow(_frequency_rows(vocabulary), "term int, docs long").groupBy("term").agg(F.sum("docs")).collect())
+        idf = np.log((1 + seen.get(-1, 0)) / (1 + np.array([seen.get(i, 0) for i in range(len(vocabulary))]))) + 1
     empty = Examples.build(vocabulary, idf, ids, toxic, *(np.zeros(0, t) for t in (np.int64, np.int64, float)))
     examples = Examples.build(vocabulary, idf, ids, toxic, *empty.vectors(rows, terms, counts))
-    votes = np.zeros((len(ids), 2))
+    votes = np.zeros((len(ids), 3))
+    votes[:, 2] = _density(rows, counts, found["size"].to_numpy())
     for i in range(len(ids)):
         a, b = examples.row_at[i : i + 2]
         if b > a:
-            votes[i] = examples.vote(*examples.nearest(examples.columns[a:b], examples.weights[a:b], NEIGHBOURS, without=i))
+            votes[i, :2] = examples.vote(*examples.nearest(examples.columns[a:b], examples.weights[a:b], NEIGHBOURS, without=i))
     return ToxicityModel(examples, _logistic(votes, toxic))
 
 
