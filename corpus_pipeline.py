@@ -12,15 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import jaccard, mixing, pieces, repeats, toxicity
+from strata.llm import jaccard, mixing, pieces, repeats, samples, toxicity
 from strata.llm.graph import use_checkpoints, written
-from strata.llm.jobs import PIECE_MODEL
+from strata.llm.jobs import PIECE_MODEL, TOXICITY_EXAMPLES
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not, judged by the folder's labelled examples."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("label")).where("label is not null")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"), docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit(samples.labelled_texts(docs, labels, TOXICITY_EXAMPLES), docs)
     return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 
