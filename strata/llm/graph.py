@@ -35,8 +35,10 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Add ``least``, the smallest neighbour of ``a`` or ``a`` itself; the edges are shuffled once."""
-    edges = edges.repartition("a")
+    """Add ``least``, the smallest neighbour of ``a`` or ``a`` itself.
+
+    A hub's edges are reduced before the shuffle, and the join may split them between tasks.
+    """
     least = edges.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("_most"))
     return edges.join(least.select("a", F.least("a", "least").alias("least"), "_most"), "a")
 

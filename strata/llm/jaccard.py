@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.graph import components, written
 from strata.llm.identity import NO_ID
+from strata.llm.prefilter import only_likely
 from strata.llm.words import chunks, hash_ranges, mix, signed, split_words, windows
 
 #: What scanning one inverted list costs, in subsets listed.
@@ -257,7 +258,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
     clusters = members.join(texts, ["_doc", "_h1", "_h2"]).groupBy("root").agg(parts.alias("parts"), F.count("*").alias("docs")).where("docs > 1")
     members = written(members.join(clusters, "root").select("_doc", "_h1", "_h2", F.col("root").alias("cluster"), "parts"))
-    sets = docs.withColumns(dict(zip(("_h1", "_h2"), same_text))).join(members, ["_doc", "_h1", "_h2"]).mapInArrow(
+    sets = only_likely(docs, members, "_doc").withColumns(dict(zip(("_h1", "_h2"), same_text))).join(members, ["_doc", "_h1", "_h2"]).mapInArrow(
         _set_rows(length), "doc long, cluster long, parts int, grams array<long>")
 
     own = F.pmod(F.xxhash64("doc"), "parts")
