@@ -54,6 +54,30 @@ def late_order_arrivals(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_profile_history(raw_profiles: DataFrame) -> DataFrame:
+    """Every version of each customer's cleaned profile, with the span in which it held.
+
+    A version holds from ``valid_from`` until just before ``valid_to``, the time of the
+    next one.  Rows without a readable time are the customer's oldest version, with a NULL
+    ``valid_from``.  Of rows that share id and time one is kept whole.  NULL ids count as
+    one customer.
+    """
+    values = ["customer_name", "email", "country"]
+    rows = raw_profiles.select(
+        "customer_id",
+        parse_profile_ts("created_ts").alias("valid_from"),
+        F.struct(
+            "customer_name", clean_email("email").alias("email"), standardize_country("country").alias("country")
+        ).alias("profile"),
+    )
+    versions = rows.groupBy("customer_id", "valid_from").agg(F.max("profile").alias("profile"))
+    per_customer = Window.partitionBy("customer_id").orderBy(F.col("valid_from").asc_nulls_first())
+    valid_to = F.lead("valid_from").over(per_customer)
+    return versions.withColumn("valid_to", valid_to).select(
+        "customer_id", *[f"profile.{v}" for v in values], "valid_from", "valid_to", F.isnull("valid_to").alias("is_current")
+    )
+
+
 def profile_validity(raw_profiles: DataFrame) -> DataFrame:
     """Cleaned profile versions with the interval during which each was the newest.
 

@@ -25,7 +25,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import (
@@ -46,6 +46,7 @@ DIM_CUSTOMERS_COMMENT = (
 FCT_ORDERS_COMMENT = (
     "Order facts: rows with amount <= 0 dropped by rule valid_amount, mixed date text parsed"
 )
+CURRENT_ORDERS_COMMENT = "One row per order: its newest version, if valid"
 FCT_ORDERS_EXTENDED_COMMENT = "Order facts widened with the customer dimension"
 GOLD_COMMENT = "Monthly order count and revenue per month, country and customer"
 SEM_CUSTOMER_COMMENT = "Per-customer monthly order count, revenue and average order value"
@@ -117,14 +118,25 @@ def fct_orders_extended(
     return orders.join(dim, on="customer_id", how="left").select(*EXTENDED_COLUMNS)
 
 
-def agg_customer_monthly_stats(extended: DataFrame) -> DataFrame:
-    """Gold: order count (non-NULL ids) and unrounded revenue per month, country and customer."""
+def current_orders(newest: DataFrame) -> DataFrame:
+    """Orders in their newest version, with the same rules as the fact but the arrival time kept.
+
+    An order corrected to an invalid amount is left out, even if an earlier version was valid.
+    """
+    return newest.filter(valid_amount("amount")).select(
+        "order_id", "customer_id", "amount", "status", parse_order_date("order_dt").alias("order_date"), "loaded_at"
+    )
+
+
+def agg_customer_monthly_stats(extended: DataFrame, *more: Column) -> DataFrame:
+    """Gold: order count (non-NULL ids) and unrounded revenue per month, country and customer, and ``more`` sums."""
     return (
         extended.withColumn("order_month", month_start("order_date"))
         .groupBy(*GOLD_KEYS)
         .agg(
             F.count("order_id").alias("total_order_count"),
             F.sum("amount").alias("total_order_amount"),
+            *more,
         )
     )
 

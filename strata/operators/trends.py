@@ -8,8 +8,13 @@
 * ``customer_order_recency`` gives each customer's first and last order
   dates and how many distinct months they ordered in.
 
-All three are aggregations over tables whose size is bounded by countries x
-months or by customers, with map-side partial aggregation.
+* ``customer_retention_cohorts`` follows the customers who first ordered in a month
+  through the months after it.
+* ``revenue_restatement`` shows what repeated and corrected deliveries of orders add to
+  each month.
+
+All are aggregations with map-side partial aggregation, over results whose size is
+bounded by countries x months or by customers.
 """
 
 from __future__ import annotations
@@ -89,3 +94,49 @@ def customer_order_recency(extended: DataFrame) -> DataFrame:
             F.sum("amount").alias("total_order_amount"),
         )
     )
+
+
+def customer_retention_cohorts(orders: DataFrame) -> DataFrame:
+    """How many customers who first ordered in a month order again, by whole months since.
+
+    A customer's orders shrink to the set of months they fall in before the shuffle, so
+    even the busiest customer sends a few numbers.  Orders without a customer or a date
+    don't count.
+    """
+    day = F.col("order_date")
+    months = (
+        orders.where(F.col("customer_id").isNotNull() & day.isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.year(day) * 12 + F.month(day) - 1).alias("months"))
+        .select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    )
+    active = months.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    starters = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("first"))
+    label = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return active.withColumn("cohort_customers", starters).select(
+        label.alias("cohort_month"),
+        "months_since",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )
+
+
+def revenue_restatement(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Order rows and revenue per month: every delivery of an order, beside its newest version alone.
+
+    Orders without a date form one row with a NULL month.
+    """
+    def side(orders: DataFrame, is_current: bool) -> DataFrame:
+        return orders.select(month_label("order_date").alias("order_month"), "amount", F.lit(is_current).alias("current"))
+
+    both = side(published, False).unionByName(side(current, True))
+    now = F.col("current")
+    return both.groupBy("order_month").agg(
+        F.count_if(~now).alias("published_rows"),
+        F.sum(F.when(now, 0.0).otherwise(F.col("amount"))).alias("published_amount"),
+        F.count_if(now).alias("current_rows"),
+        F.sum(F.when(now, F.col("amount")).otherwise(0.0)).alias("current_amount"),
+    )

@@ -289,3 +289,15 @@ def order_status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def customer_order_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's first and last order dates and active months."""
     return trends.customer_order_recency(lazy_layers(spark, folder)["fct_orders_extended"])
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers who order again in later months."""
+    _, orders = raw_inputs(spark, folder)
+    return trends.customer_retention_cohorts(layers.fct_orders(orders))
+
+
+def customer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's profile with the time span in which it held."""
+    profiles, _ = raw_inputs(spark, folder)
+    return history.customer_profile_history(profiles)

@@ -274,3 +274,48 @@ SELECT customer_id, MAX(customer_name) AS customer_name, MAX(country) AS country
   CAST(COUNT(DISTINCT strftime(order_date, '%Y-%m')) AS INTEGER) AS active_months,
   COUNT(*) AS order_rows, SUM(amount) AS total_order_amount
 FROM ext WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = LAYERS_CTE_SQL + """,
+versions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, created_ts
+      ORDER BY customer_name DESC NULLS LAST, email DESC NULLS LAST, country DESC) AS rn
+    FROM prof) WHERE rn = 1
+)
+SELECT customer_id, customer_name, email, country, created_ts AS valid_from,
+  lead(created_ts) OVER later AS valid_to, lead(created_ts) OVER later IS NULL AS is_current
+FROM versions WINDOW later AS (PARTITION BY customer_id ORDER BY created_ts ASC NULLS FIRST)"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = LAYERS_CTE_SQL + """,
+active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m
+  FROM fct WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+since AS (SELECT customer_id, m, min(m) OVER (PARTITION BY customer_id) AS cohort FROM active),
+size AS (SELECT cohort, COUNT(DISTINCT customer_id) AS customers FROM since GROUP BY cohort)
+SELECT strftime(s.cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', s.cohort, s.m) AS INT) AS months_since,
+  customers AS cohort_customers, COUNT(*) AS active_customers, COUNT(*) / customers AS retention
+FROM since s JOIN size USING (cohort) GROUP BY s.cohort, s.m, customers"""
+
+# One row per order id, its newest version; rows without an id stay apart.
+CURRENT_ORDERS_CTE_SQL = LAYERS_CTE_SQL + """,
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, amount DESC NULLS LAST,
+      customer_id DESC NULLS LAST, status DESC NULLS LAST, order_dt DESC NULLS LAST) AS rn
+    FROM dated)
+  WHERE rn = 1 OR order_id IS NULL
+),
+current_orders AS (SELECT order_id, customer_id, amount, status, order_date, loaded_at FROM newest WHERE kept)
+"""
+
+CURRENT_ORDERS_SQL = CURRENT_ORDERS_CTE_SQL + "SELECT * FROM current_orders"
+
+REVENUE_RESTATEMENT_SQL = CURRENT_ORDERS_CTE_SQL + """,
+both_sides AS (
+  SELECT strftime(order_date, '%Y-%m') AS order_month, 1 AS p, amount AS pa, 0 AS c, 0.0 AS ca FROM fct
+  UNION ALL SELECT strftime(order_date, '%Y-%m'), 0, 0.0, 1, amount FROM current_orders
+)
+SELECT order_month, CAST(SUM(p) AS BIGINT) AS published_rows, SUM(pa) AS published_amount,
+  CAST(SUM(c) AS BIGINT) AS current_rows, SUM(ca) AS current_amount
+FROM both_sides GROUP BY order_month"""

@@ -6,23 +6,29 @@
 2. drains new bronze order rows into ``silver.fct_orders`` (stream, append);
 3. drains new fact rows into ``silver.fct_orders_extended``, joined to the
    dimension written in step 1 (stream-static join, append);
-4. recomputes ``golden.agg_customer_monthly_stats`` and the two diamond
-   tables from the accumulated extended facts (batch overwrite).
+4. adds the new extended facts to ``golden.agg_customer_monthly_stats`` and the
+   two diamond tables, rewriting only the months that they touch (stream).
 
 Steps run strictly in this order, so the dimension is never rewritten while
 a stream reads it.  Streams resume from their checkpoints, so a second call
 without new input leaves every table as it was, and a call that dies half
-way is completed by the next one without loss or repeats.
+way is completed by the next one without loss or repeats.  The dimension is
+rebuilt only if the profiles have changed.
+
+The store keeps a ledger of its runs: how many rows each took up and dropped, and
+how many months it opened or revised (``run_ledger``).
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import joins, layers
+from strata.functions.cleaning import valid_amount
+from strata.operators import joins, layers, requests, trends
 from strata.plans.pipeline import run_store
 from strata.sources.tables import (
     DIAMOND,
@@ -114,50 +120,168 @@ def drain_fct_orders_extended(spark: SparkSession, store: LayeredStore) -> DataF
 MONTH_PARTITION = ("order_month",)
 
 
-def recompute_gold_and_diamond(store: LayeredStore) -> dict[str, DataFrame]:
-    """Rebuild gold and diamond from the accumulated extended facts, partitioned by month.
-
-    Serving filters on months carry a range predicate on ``order_month``, so
-    against these tables they read only the matching month folders.
+GOLD_SCHEMA = (
+    "order_month timestamp, country string, customer_id string, customer_name string, "
+    "total_order_count long, total_order_amount double"
+)
+SEM_CUSTOMER_SCHEMA = (
+    "customer_id string, customer_name string, country string, order_month timestamp, "
+    "total_order_count long, total_order_amount double, avg_order_value double"
+)
+SEM_REGIONAL_SCHEMA = "country string, order_month timestamp, total_order_count long, total_order_amount double, aov double"
+
+# The ledger: feed rows counted per micro-batch, months touched per micro-batch, and one row per run.
+LEDGER = "_ledger"
+FEED_SCHEMA = "new_rows long, dropped_rows long, batch long"
+MONTHS_SCHEMA = "order_month timestamp, fact_rows long, batch long"
+RUN_COUNTS = ["new_rows", "dropped_rows", "fact_rows", "new_months", "revised_months"]
+RUN_SCHEMA = "new_rows long, dropped_rows long, fact_rows long, new_months long, revised_months long, profiles string, feed_batch long, fact_batch long, run_no int"
+
+
+def count_feed(feed: DataFrame, store: LayeredStore) -> None:
+    """Note how many new bronze rows there are, and how many of them fail the amount rule."""
+
+    def take(rows: DataFrame, batch: int) -> None:
+        counts = rows.agg(
+            F.count(F.lit(1)).alias("new_rows"), F.count_if(~valid_amount("amount")).alias("dropped_rows")
+        )
+        counts.write.mode("overwrite").parquet(f"{store.path(LEDGER, 'feed')}/batch={batch}")
+
+    S.for_each_batch(feed.select("amount"), take, store.checkpoint("feed_counts"))
+
+
+def publish_months(gold: DataFrame, store: LayeredStore) -> None:
+    """Put complete months of the gold table in place, with the diamond rows that follow from them."""
+    sem, regional = layers.sem_customer_transaction_summary(gold), layers.sem_regional_monthly_aov(gold)
+    for df, layer, table, comment in (
+        (gold, GOLD, "agg_customer_monthly_stats", layers.GOLD_COMMENT),
+        (sem, DIAMOND, "sem_customer_transaction_summary", layers.SEM_CUSTOMER_COMMENT),
+        (regional, DIAMOND, "sem_regional_monthly_aov", layers.SEM_REGIONAL_COMMENT),
+    ):
+        store.replace_partitions(df, layer, table, comment, MONTH_PARTITION)
+
+
+def _merged_months(new: DataFrame, store: LayeredStore) -> DataFrame:
+    """All gold rows of the months in ``new``: what is published, plus the new sums."""
+    labels = [r.m for r in new.select(F.date_format("order_month", "yyyy-MM-dd").alias("m")).distinct().collect()]
+    month = F.col("order_month")
+    touched = month.isin(*[F.to_timestamp(F.lit(m)) for m in labels if m]) if any(labels) else F.lit(False)
+    if None in labels:
+        touched = touched | month.isNull()
+    published = store.read_or_empty(GOLD, "agg_customer_monthly_stats", GOLD_SCHEMA).where(touched)
+    sums = [F.sum(c).alias(c) for c in ("total_order_count", "total_order_amount")]
+    return published.unionByName(new.drop("fact_rows")).groupBy(*layers.GOLD_KEYS).agg(*sums)
+
+
+def drain_months(spark: SparkSession, store: LayeredStore) -> None:
+    """Add new extended facts to gold and diamond, rewriting only the months they touch.
+
+    Only the new facts and the gold rows of their months are read.  The merged months
+    are first written aside and noted in the ledger, then put in place.  If the job
+    stops in between, the repeated micro-batch finds the note and only puts them in
+    place again, so no order is added twice.
     """
-    ext = store.read(SILVER, "fct_orders_extended")
-    gold = store.materialize(
-        layers.agg_customer_monthly_stats(ext),
-        GOLD,
-        "agg_customer_monthly_stats",
-        layers.GOLD_COMMENT,
-        MONTH_PARTITION,
+
+    def take(facts: DataFrame, batch: int) -> None:
+        notes, aside = store.path(LEDGER, "months"), store.path(LEDGER, f"gold_aside_{batch % 2}")
+        if store.read_or_empty(LEDGER, "months", MONTHS_SCHEMA).where(F.col("batch") == batch).isEmpty():
+            sums = store.path(LEDGER, "new_sums")
+            layers.agg_customer_monthly_stats(facts, F.count(F.lit(1)).alias("fact_rows")).write.mode("overwrite").parquet(sums)
+            new = spark.read.schema(f"{GOLD_SCHEMA}, fact_rows long").parquet(sums)
+            _merged_months(new, store).write.mode("overwrite").parquet(aside)
+            counts = new.groupBy("order_month").agg(F.sum("fact_rows").alias("fact_rows"))
+            counts.coalesce(1).write.mode("overwrite").parquet(f"{notes}/batch={batch}")
+        publish_months(spark.read.schema(GOLD_SCHEMA).parquet(aside), store)
+
+    facts = S.stream_scan(spark, store.path(SILVER, "fct_orders_extended"), EXT_SCHEMA)
+    S.for_each_batch(facts, take, store.checkpoint("gold_months"))
+
+
+def _profiles_mark(profiles: DataFrame) -> str:
+    """A text that changes when the profiles do, whatever their order."""
+    row = F.xxhash64(*profiles.columns).cast("decimal(38,0)")
+    return str(profiles.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
+def _last_run(store: LayeredStore) -> Row | None:
+    return store.read_or_empty(LEDGER, "runs", RUN_SCHEMA).orderBy(F.desc("run_no")).first()
+
+
+def _note_run(store: LayeredStore, last: Row | None, profiles: str) -> None:
+    """Sum up what happened since the last noted run, stopped runs included."""
+    feed_batch, fact_batch = (last.feed_batch, last.fact_batch) if last else (-1, -1)
+    feed = store.read_or_empty(LEDGER, "feed", FEED_SCHEMA)
+    new = feed.where(F.col("batch") > feed_batch).agg(
+        F.coalesce(F.sum("new_rows"), F.lit(0)).alias("new_rows"),
+        F.coalesce(F.sum("dropped_rows"), F.lit(0)).alias("dropped_rows"),
+        F.coalesce(F.max("batch"), F.lit(feed_batch)).cast("long").alias("feed_batch"),
     )
-    sem = store.materialize(
-        layers.sem_customer_transaction_summary(gold),
-        DIAMOND,
-        "sem_customer_transaction_summary",
-        layers.SEM_CUSTOMER_COMMENT,
-        MONTH_PARTITION,
+    months = store.read_or_empty(LEDGER, "months", MONTHS_SCHEMA).groupBy("order_month").agg(
+        F.sum("fact_rows").alias("rows"), F.min("batch").alias("opened"), F.max("batch").alias("revised")
     )
-    regional = store.materialize(
-        layers.sem_regional_monthly_aov(gold),
-        DIAMOND,
-        "sem_regional_monthly_aov",
-        layers.SEM_REGIONAL_COMMENT,
-        MONTH_PARTITION,
+    touched = months.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("fact_rows"),
+        F.count_if(F.col("opened") > fact_batch).alias("new_months"),
+        F.count_if((F.col("opened") <= fact_batch) & (F.col("revised") > fact_batch)).alias("revised_months"),
+        F.coalesce(F.max("revised"), F.lit(fact_batch)).cast("long").alias("fact_batch"),
     )
-    return {
-        "agg_customer_monthly_stats": gold,
-        "sem_customer_transaction_summary": sem,
-        "sem_regional_monthly_aov": regional,
-    }
+    run = new.crossJoin(touched).withColumn("profiles", F.lit(profiles))  # one row each
+    run.write.mode("overwrite").parquet(f"{store.path(LEDGER, 'runs')}/run_no={last.run_no + 1 if last else 1}")
+
+
+def run_ledger(store: LayeredStore) -> DataFrame:
+    """One row per finished refresh of the store.
+
+    ``new_rows`` bronze rows were taken up and ``dropped_rows`` of them failed the amount
+    rule; ``fact_rows`` were in the order fact afterwards.  ``new_months`` got their first
+    orders in this run, ``revised_months`` had some before; orders without a date count as
+    one month.
+    """
+    return store.read_or_empty(LEDGER, "runs", RUN_SCHEMA).select("run_no", *RUN_COUNTS)
 
 
 def refresh_layers(
     spark: SparkSession, profiles: DataFrame, feed: OrderFeed, store: LayeredStore
 ) -> dict[str, DataFrame]:
     """One refresh of all six tables in dependency order (see the module docstring)."""
-    dim = rebuild_dim_customers(spark, profiles, store)
+    last, mark = _last_run(store), _profiles_mark(profiles)
+    if last and last.profiles == mark:
+        dim = store.read(SILVER, "dim_customers")
+    else:
+        dim = rebuild_dim_customers(spark, profiles, store)
+    count_feed(feed.stream(spark), store)
     fct = drain_fct_orders(spark, feed, store)
     ext = drain_fct_orders_extended(spark, store)
-    out = recompute_gold_and_diamond(store)
-    return {"dim_customers": dim, "fct_orders": fct, "fct_orders_extended": ext, **out}
+    drain_months(spark, store)
+    _note_run(store, last, mark)
+    return {
+        "dim_customers": dim,
+        "fct_orders": fct,
+        "fct_orders_extended": ext,
+        "agg_customer_monthly_stats": store.read_or_empty(GOLD, "agg_customer_monthly_stats", GOLD_SCHEMA),
+        "sem_customer_transaction_summary": store.read_or_empty(
+            DIAMOND, "sem_customer_transaction_summary", SEM_CUSTOMER_SCHEMA
+        ),
+        "sem_regional_monthly_aov": store.read_or_empty(DIAMOND, "sem_regional_monthly_aov", SEM_REGIONAL_SCHEMA),
+    }
+
+
+def drain_current_orders(spark: SparkSession, feed: OrderFeed, store: LayeredStore) -> DataFrame:
+    """Take in new order rows and publish silver.current_orders, one row per order.
+
+    Rows without an order id can't be told to correct each other, so each stays an order
+    of its own; they bypass the state.
+    """
+    versions, loose = store.path(SILVER, "order_versions"), store.path(SILVER, "orders_without_id")
+    has_id = F.col("order_id").isNotNull()
+    newest = S.newest_order_versions(feed.stream(spark).where(has_id))
+    S.upsert_versions(newest, versions, store.checkpoint("order_versions"))
+    S.append_to_folder(feed.stream(spark).where(~has_id), loose, store.checkpoint("orders_without_id"))
+    orders = S.latest_versions(spark, versions, ["order_id"]).select("order_id", "current.*")
+    orders = orders.unionByName(store.read_or_empty(SILVER, "orders_without_id", RAW_ORDER_SCHEMA))
+    return store.materialize(
+        layers.current_orders(orders), SILVER, "current_orders", layers.CURRENT_ORDERS_COMMENT
+    )
 
 
 def stream_gold(spark: SparkSession, store: LayeredStore) -> DataFrame:
@@ -184,7 +308,7 @@ __all__ = [
     "drain_fct_orders",
     "drain_fct_orders_extended",
     "rebuild_dim_customers",
-    "recompute_gold_and_diamond",
+    "run_ledger",
     "refresh_layers",
     "raw_order_feed",
     "stream_daily_feed_volume",
@@ -199,36 +323,62 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_customer_profile")
 
 
-def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh all six tables from the raw folder; returns the regional AOV table."""
-    store = run_store(spark)
-    return refresh_layers(spark, _profiles(spark, folder), raw_order_feed(folder), store)[
-        "sem_regional_monthly_aov"
-    ]
+def _store(spark: SparkSession, root: str | None) -> LayeredStore:
+    """The store under ``root``, where earlier runs are continued, or a new one."""
+    return LayeredStore(spark, root) if root else run_store(spark)
 
 
-def fct_orders_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def layered_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh all six tables from the raw folder; returns the regional AOV table.
+
+    Like the other jobs here, it continues from the last run if given the same ``root``.
+    """
+    tables = refresh_layers(spark, _profiles(spark, folder), raw_order_feed(folder), _store(spark, root))
+    return tables["sem_regional_monthly_aov"]
+
+
+def fct_orders_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """silver.fct_orders maintained incrementally from the bronze feed."""
-    return drain_fct_orders(spark, raw_order_feed(folder), run_store(spark))
+    return drain_fct_orders(spark, raw_order_feed(folder), _store(spark, root))
 
 
-def fct_orders_extended_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def fct_orders_extended_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """silver.fct_orders_extended maintained incrementally with the current dimension."""
-    store = run_store(spark)
+    store = _store(spark, root)
     rebuild_dim_customers(spark, _profiles(spark, folder), store)
     drain_fct_orders(spark, raw_order_feed(folder), store)
     return drain_fct_orders_extended(spark, store)
 
 
-def stream_customer_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold statistics kept current by a stateful streaming aggregate."""
-    store = run_store(spark)
-    rebuild_dim_customers(spark, _profiles(spark, folder), store)
-    drain_fct_orders(spark, raw_order_feed(folder), store)
-    drain_fct_orders_extended(spark, store)
-    return stream_gold(spark, store)
+def stream_customer_monthly_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Gold statistics kept current by a stateful streaming aggregate, and published as the gold table."""
+    store = _store(spark, root)
+    fct_orders_extended_stream_job(spark, folder, store.root)
+    return store.materialize(
+        stream_gold(spark, store), GOLD, "agg_customer_monthly_stats", layers.GOLD_COMMENT, MONTH_PARTITION
+    )
 
 
-def daily_feed_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+def daily_feed_volume_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Feed volume and rule drops per arrival day, aggregated as the feed streams."""
-    return stream_daily_feed_volume(spark, raw_order_feed(folder), run_store(spark))
+    return stream_daily_feed_volume(spark, raw_order_feed(folder), _store(spark, root))
+
+
+def current_orders_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One current row per order, however often the feed repeats or corrects it."""
+    return drain_current_orders(spark, raw_order_feed(folder), _store(spark, root))
+
+
+def revenue_restatement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each month's orders and revenue as published, and as they are once every order counts once."""
+    store = _store(spark, root)
+    published = drain_fct_orders(spark, raw_order_feed(folder), store)
+    return trends.revenue_restatement(published, drain_current_orders(spark, raw_order_feed(folder), store))
+
+
+def tool_requests_answered(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the published tables up to date, and answer every logged customer and regional request from them."""
+    tables = refresh_layers(spark, _profiles(spark, folder), raw_order_feed(folder), _store(spark, root))
+    return requests.answer_requests(
+        read_table(spark, folder, "tool_calls"), tables["sem_customer_transaction_summary"], tables["sem_regional_monthly_aov"]
+    )

@@ -8,6 +8,7 @@ so that ad-hoc SQL can name them the way users do.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -128,9 +129,33 @@ class LayeredStore:
         # The written schema, not partition-value inference, types the columns read back.
         return self.spark.read.schema(df.schema).parquet(self.path(layer, table)).select(*df.columns)
 
+    def replace_partitions(
+        self, df: DataFrame, layer: str, table: str, comment: str | None, partition_by: tuple[str, ...]
+    ) -> None:
+        """Rewrite only the partitions that ``df`` has rows of; all others keep their files.
+
+        ``df`` must hold all rows of those partitions.  Repeating the call changes nothing.
+        """
+        rows = df.hint("rebalance", *partition_by)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(
+            self.path(layer, table)
+        )
+        self._register(layer, table, comment, partitioned=True)
+
     def register(self, layer: str, table: str, comment: str | None = None) -> None:
         """Register a folder written by a stream as a catalog table."""
         self._register(layer, table, comment)
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
+
+    def read_or_empty(self, layer: str, table: str, schema: T.StructType | str) -> DataFrame:
+        """The table with the given columns, or no rows where nothing has been written yet."""
+        path = self.path(layer, table)
+        empty = self.spark.createDataFrame([], schema)
+        try:
+            return self.spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return empty

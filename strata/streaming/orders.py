@@ -18,7 +18,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,22 +77,27 @@ def append_to_folder(df: DataFrame, path: str, checkpoint: str, name: str | None
     return drain(writer.start())
 
 
-def upsert_versions(df: DataFrame, path: str, checkpoint: str) -> list:
-    """Run a streaming aggregate in update mode, one overwritten folder per batch id."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
-
+def for_each_batch(df: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> list:
+    """Hand each micro-batch and its id to ``take``, which must bear being called twice with the same batch."""
     query = (
-        df.writeStream.outputMode("update")
+        df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        .foreachBatch(take)
         .trigger(availableNow=True)
         .start()
     )
     return drain(query)
 
 
+def upsert_versions(df: DataFrame, path: str, checkpoint: str) -> list:
+    """Run a streaming aggregate in update mode, one overwritten folder per batch id."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+
+    return for_each_batch(df, write_batch, checkpoint, "update")
+
+
 def latest_versions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest version of every group written by ``upsert_versions``.
 
@@ -138,6 +143,16 @@ def gold_stream(extended: DataFrame) -> DataFrame:
     return layers.agg_customer_monthly_stats(extended)
 
 
+def newest_order_versions(bronze: DataFrame) -> DataFrame:
+    """Stateful: each order id with its newest row, ``current``, whatever order the rows arrive in.
+
+    The latest arrival wins; of rows that arrived together, the greatest by amount,
+    customer, status and date text does (NULL lowest, NaN highest).
+    """
+    version = F.struct("loaded_at", "amount", "customer_id", "status", "order_dt")
+    return bronze.groupBy("order_id").agg(F.max(version).alias("current"))
+
+
 def daily_feed_volume(bronze: DataFrame) -> DataFrame:
     """Rows received, kept and dropped by the amount rule, and kept revenue, per arrival day."""
     keep = valid_amount("amount")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import pipeline
+from strata.plans import pipeline, refresh
 from strata.plans import pipeline_sql as sql
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
@@ -42,6 +42,10 @@ CASES = [
     (pipeline.regional_aov_month_over_month, sql.REGIONAL_AOV_MONTH_OVER_MONTH_SQL),
     (pipeline.order_status_mix_by_month, sql.ORDER_STATUS_MIX_BY_MONTH_SQL),
     (pipeline.customer_order_recency, sql.CUSTOMER_ORDER_RECENCY_SQL),
+    (pipeline.customer_profile_history, sql.CUSTOMER_PROFILE_HISTORY_SQL),
+    (pipeline.customer_retention_cohorts, sql.CUSTOMER_RETENTION_COHORTS_SQL),
+    (refresh.current_orders_stream, sql.CURRENT_ORDERS_SQL),
+    (refresh.revenue_restatement, sql.REVENUE_RESTATEMENT_SQL),
 ]
 
 
