@@ -35,11 +35,16 @@ def test_read_only_sql_runs_valid_statements(spark, published):
         ("select 1; select 2;", "Multi-statement SQL is not allowed"),
         ("SELECT * FROM bronze.raw_order_transactions", "bronze tables are not available to generated SQL"),
         ("SELECT count(*) FROM `bronze`.raw_order_transactions", "bronze tables are not available to generated SQL"),
+        ("SELECT * FROM IDENTIFIER('bronze.raw_order_transactions')", "bronze tables are not available to generated SQL"),
+        ("SELECT * FROM IDENTIFIER('bron' || 'ze.raw_order_transactions')", "bronze tables are not available to generated SQL"),
+        ("SELECT (SELECT max(amount) FROM bronze.raw_order_transactions) AS m", "bronze tables are not available to generated SQL"),
         ("SELECT * FROM work /* x */ .t", "work tables are not available to generated SQL"),
         ("SELECT reflect('java.lang.System', 'exit', '0')", "reflection functions are not allowed"),
     ],
 )
 def test_read_only_sql_refuses(spark, published, sql, reason):
+    for layer, table in (("bronze", "raw_order_transactions"), ("work", "t")):
+        published.materialize(spark.createDataFrame([(1.0,)], "amount double"), layer, table)
     with pytest.raises(ValueError, match=reason):
         adhoc.read_only_sql(spark, sql)
 

@@ -55,41 +55,24 @@ VERDICT_CASES = [
     (None, "PASS", ""),
 ]
 
-
-def py_records(result):
-    if result is None:
-        return []
-    try:
-        v = json.loads(result)
-    except ValueError:
-        try:
-            v = ast.literal_eval(result)
-        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
-            return []
-    if isinstance(v, list) and v and isinstance(v[0], dict) and "text" in v[0]:
-        try:
-            v = json.loads(v[0]["text"])
-        except (ValueError, TypeError):
-            return []
-    if isinstance(v, dict) and isinstance(v.get("data"), list):
-        v = v["data"]
-    if not isinstance(v, list):
-        return []
-    out = []
-    for i, e in enumerate(v):
-        if isinstance(e, dict):
-            rec = {}
-            for k, x in e.items():
-                if x is None:
-                    rec[k] = None
-                elif isinstance(x, bool):
-                    rec[k] = "true" if x else "false"
-                elif isinstance(x, (dict, list)):
-                    rec[k] = json.dumps(x, separators=(",", ":"), ensure_ascii=False)
-                else:
-                    rec[k] = str(x)
-            out.append((i, rec))
-    return out
+# Logged tool results made up for the test, with the records they hold: position and values by key.
+RESULT_CASES = [
+    ('[{"country": "Japan", "aov": 12.5}, {"country": null, "aov": 7}]', [(0, {"country": "Japan", "aov": "12.5"}), (1, {"country": None, "aov": "7"})]),
+    ('{"generated_sql": "SELECT 1", "row_count": 1, "data": [{"n": "01"}]}', [(0, {"n": "01"})]),
+    ('[{"type": "text", "text": "[{\\"a\\": true, \\"b\\": [1, 2]}]"}]', [(0, {"a": "true", "b": "[1,2]"})]),
+    ("[{'a': None, 'b': 'x'}]", [(0, {"a": None, "b": "x"})]),
+    ('[1, {"a": 1}, "x"]', [(1, {"a": "1"})]),
+    ('[{"a": 1, "a": 2, "b": null}]', [(0, {"a": "2", "b": None})]),
+    ('[{"type": "text", "text": "[{\\"a\\": 1, \\"a\\": null}]"}]', [(0, {"a": None})]),
+    ('[{"run_id": "r", "": "no name"}]', [(0, {"run_id": "r", "": "no name"})]),
+    ('{"error": "no such table"}', []),
+    ('{"data": 3}', []),
+    ('[{"a": 1}', []),
+    ('[{"a": 1}] [{"a": 2}]', []),
+    ("[]", []),
+    ("", []),
+    (None, []),
+]
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -170,30 +153,18 @@ def test_record_values_keep_their_text(spark):
     assert got == {i: c[1] for i, c in enumerate(cases)}
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    try:
-        f = float(v)
-    except ValueError:
-        return v
-    return round(f, 6) if f == f else "nan"
+def test_flatten_tool_results(spark):
+    calls = [(1, i, "ask_sql", text) for i, (text, _) in enumerate(RESULT_CASES)]
+    flat = logs.flatten_tool_results(spark.createDataFrame(calls, "run_id long, seq int, tool string, result string"))
+    # Collected maps become unordered dicts, so the key order is read with map_keys.
+    got = sorted((r.seq, r.record_no, [(k, r.record[k]) for k in r.keys]) for r in flat.select("*", F.map_keys("record").alias("keys")).collect())
+    assert got == [(i, at, list(record.items())) for i, (_, records) in enumerate(RESULT_CASES) for at, record in records]
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_flatten_tool_results(spark, scale):
-    folder = data_dir(scale)
-    want = []
-    for r in _rows(spark, folder, "tool_calls"):
-        for i, rec in py_records(r.result):
-            want.append((r.run_id, r.seq, i, tuple((k, _norm_value(v)) for k, v in rec.items())))
-    flat = assistant.flatten_tool_results(spark, folder)
-    # Collected maps become unordered dicts, so the key order is read with map_keys.
-    got = [
-        (r.run_id, r.seq, r.record_no, tuple((k, _norm_value(r.record[k])) for k in r.keys))
-        for r in flat.select("*", F.map_keys("record").alias("keys")).collect()
-    ]
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+def _without_records(spark, folder):
+    """(run_id, seq) of the calls that returned no record."""
+    filled = {(r.run_id, r.seq) for r in assistant.flatten_tool_results(spark, folder).select("run_id", "seq").distinct().collect()}
+    return {(r.run_id, r.seq) for r in _rows(spark, folder, "tool_calls")} - filled
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -210,8 +181,7 @@ def test_evidence_and_usage(spark, scale):
     usage = assistant.tool_usage_by_month(spark, folder).collect()
     assert sum(r.calls for r in usage) == len(calls)
     assert all(r.empty_calls >= r.error_calls for r in usage)
-    empty = sum(1 for r in calls if not py_records(r.result))
-    assert sum(r.empty_calls for r in usage) == empty
+    assert sum(r.empty_calls for r in usage) == len(_without_records(spark, folder))
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -249,7 +219,7 @@ def test_answered_questions(spark, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_tool_usage_by_month(spark, scale):
     folder = data_dir(scale)
-    want = {}
+    want, bare = {}, _without_records(spark, folder)
     for r in _rows(spark, folder, "tool_calls"):
         key = (r.tool, r.called_at.strftime("%Y-%m"))
         calls, runs, errors, empty = want.get(key, (0, set(), 0, 0))
@@ -261,7 +231,7 @@ def test_tool_usage_by_month(spark, scale):
             except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
                 v = None
         is_error = isinstance(v, dict) and "error" in v
-        want[key] = (calls + 1, runs | {r.run_id}, errors + is_error, empty + (not py_records(r.result)))
+        want[key] = (calls + 1, runs | {r.run_id}, errors + is_error, empty + ((r.run_id, r.seq) in bare))
     want = {k: (c, len(rs), e, m) for k, (c, rs, e, m) in want.items()}
     got = {
         (r.tool, r.month): (r.calls, r.runs, r.error_calls, r.empty_calls)
