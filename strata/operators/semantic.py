@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import yaml
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +136,53 @@ def declared_avg_by(sem: DataFrame, dimension: str = "country") -> DataFrame:
     )
 
 
+def read_model(text: str) -> dict[str, SemanticTable]:
+    """Tables declared in a YAML model, by name; raises ``ValueError`` for an unknown aggregation.
+
+    Each has ``name``, ``dimensions`` and ``metrics``.  A metric has ``name``,
+    ``aggregation`` (sum or avg) and, unless it is the name, ``column``.
+    """
+    tables = {}
+    for declared in yaml.safe_load(text)["tables"]:
+        metrics = {}
+        for m in declared.get("metrics") or []:
+            if m["aggregation"] not in ("sum", "avg"):
+                raise ValueError(f"unknown aggregation {m['aggregation']!r} for metric {m['name']}")
+            metrics[m["name"]] = Metric(m["name"], m["aggregation"], m.get("column", m["name"]), description=m.get("description", ""))
+        dimensions = tuple(declared.get("dimensions") or [])
+        tables[declared["name"]] = SemanticTable(declared["name"], dimensions, metrics, declared.get("description", ""))
+    return tables
+
+
+def metrics_by_member(df: DataFrame, table: SemanticTable) -> DataFrame:
+    """Every metric of ``table`` for every value of each of its dimensions, in one pass over ``df``.
+
+    Grouping sets read the rows once for all dimensions.  ``member`` is the value as
+    text, months as yyyy-MM-dd; NULL is a member of its own.
+    """
+    schema = "table_name string, dimension string, member string, metric string, value double"
+    if not table.dimensions or not table.metrics:
+        return df.sparkSession.createDataFrame([], schema)
+    names = [f"d{i}" for i in range(len(table.dimensions))]
+    types = dict(df.dtypes)
+    members = [
+        (F.date_format(F.col(d), "yyyy-MM-dd") if types[d].startswith(("timestamp", "date")) else F.col(d).cast("string")).alias(n)
+        for d, n in zip(table.dimensions, names)
+    ]
+    values = [F.col(m.column).cast("double").alias(f"m{i}") for i, m in enumerate(table.metrics.values())]
+    totals = [getattr(F, m.aggregation)(f"m{i}").alias(f"m{i}") for i, m in enumerate(table.metrics.values())]
+    sets = [[F.col(n)] for n in names]
+    place = F.grouping_id(*names).alias("place")
+    grouped = df.select(*members, *values).groupingSets(sets, *names).agg(*totals, place)
+    # The grouping id has one bit for each dimension, 0 for the one that a row is grouped by.
+    every = 2 ** len(names) - 1
+    chosen = [(every - 2 ** (len(names) - 1 - i), F.lit(d), F.col(n)) for i, (d, n) in enumerate(zip(table.dimensions, names))]
+    dimension = F.coalesce(*[F.when(F.col("place") == bits, d) for bits, d, _ in chosen])
+    member = F.coalesce(*[F.when(F.col("place") == bits, n) for bits, _, n in chosen])
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"m{i}").alias("value")) for i, m in enumerate(table.metrics)])
+    return grouped.select(F.lit(table.name).alias("table_name"), dimension.alias("dimension"), member.alias("member"), F.inline(metrics))
+
+
 __all__ = [
     "CUSTOMER_SUMMARY",
     "MODEL",
@@ -143,4 +191,6 @@ __all__ = [
     "SemanticTable",
     "declared_avg_by",
     "metric_query",
+    "metrics_by_member",
+    "read_model",
 ]

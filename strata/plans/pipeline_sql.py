@@ -319,3 +319,15 @@ both_sides AS (
 SELECT order_month, CAST(SUM(p) AS BIGINT) AS published_rows, SUM(pa) AS published_amount,
   CAST(SUM(c) AS BIGINT) AS current_rows, SUM(ca) AS current_amount
 FROM both_sides GROUP BY order_month"""
+
+SEMANTIC_MODEL_METRICS_SQL = LAYERS_CTE_SQL + ",\nmembers AS (\n" + "\n  UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{dimension}' AS dimension, {member} AS member, '{metric}' AS metric, "
+    f"{function}(CAST({metric} AS DOUBLE)) AS value FROM {rows} GROUP BY {member}"
+    for table, rows, dimensions, average in (
+        ("sem_customer_transaction_summary", "sem", ("customer_id", "customer_name", "country", "order_month"), "avg_order_value"),
+        ("sem_regional_monthly_aov", "regional", ("country", "order_month"), "aov"),
+    )
+    for dimension in dimensions
+    for member in ["strftime(order_month, '%Y-%m-%d')" if dimension == "order_month" else dimension]
+    for metric, function in (("total_order_count", "sum"), ("total_order_amount", "sum"), (average, "avg"))
+) + "\n)\nSELECT * FROM members"

@@ -22,13 +22,15 @@ how many months it opened or revised (``run_ledger``).
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.cleaning import valid_amount
-from strata.operators import joins, layers, requests, trends
+from strata.operators import joins, layers, requests, semantic, trends
 from strata.plans.pipeline import run_store
 from strata.sources.tables import (
     DIAMOND,
@@ -382,3 +384,15 @@ def tool_requests_answered(spark: SparkSession, folder: str, root: str | None =
     return requests.answer_requests(
         read_table(spark, folder, "tool_calls"), tables["sem_customer_transaction_summary"], tables["sem_regional_monthly_aov"]
     )
+
+
+def semantic_model_metrics(
+    spark: SparkSession, folder: str, model_file: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Every metric that the semantic model declares, along every dimension, from the published tables.
+
+    The model comes from ``model_file`` or, without one, from the file beside this module.
+    """
+    model = semantic.read_model(Path(model_file or Path(__file__).with_name("semantic_model.yml")).read_text("utf-8"))
+    tables = refresh_layers(spark, _profiles(spark, folder), raw_order_feed(folder), _store(spark, root))
+    return reduce(DataFrame.unionByName, [semantic.metrics_by_member(tables[t.name], t) for t in model.values()])

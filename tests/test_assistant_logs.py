@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import ast
+import csv
+import io
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.records import record_map, verdict_fields
-from strata.operators import logs
+from strata.operators import logs, packages
 from strata.plans import assistant, exports
 from tests.conftest import data_dir
 
@@ -254,9 +257,47 @@ def test_merged_results_and_exports(spark):
         assert all(r[c] == rec.get(c) for c in columns)
     assert merged.count() == len(flat)
 
-    back = exports.run_result_exports(spark, folder)
-    empty_as_null = merged.select(
-        *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in merged.dtypes]
-    )
-    assert back.count() == merged.count()
-    assert back.select(*merged.columns).exceptAll(empty_as_null).count() == 0
+
+def test_each_run_has_a_file_with_its_own_columns(spark, workdir):
+    """Records made up for the test: quotes, line breaks, NULLs, a key named run_id, and runs without records."""
+    records = spark.createDataFrame(
+        [
+            (1, 1, 0, {"a,b": 'say "hi"', "run_id": "7"}), (1, 2, 0, {"run_id": None, "late": " x\ny"}), (1, 10, 1, {"a,b": ""}),
+            (2, 1, 0, {"only": None}), (2, 1, 1, {"only": "z"}),
+        ],
+        "run_id long, seq int, record_no int, record map<string,string>")
+    calls = spark.createDataFrame([(1,), (1,), (2,), (3,)], "run_id long")
+    columns = packages.result_columns(records)
+    exports.export_texts(packages.result_lines(records, columns, calls), f"{workdir}/files", "run_id", ["seq", "record_no"])
+    files = spark.read.text(f"{workdir}/files", wholetext=True).collect()
+    texts = {r.run_id: r.value for r in files}
+    assert len(files) == 3 and texts[3] == "no data\n"
+    assert list(csv.reader(io.StringIO(texts[2]))) == [["only"], [""], ["z"]]
+    rows = list(csv.DictReader(io.StringIO(texts[1])))
+    order = {r.run_id: r.columns for r in columns.collect()}[1]
+    assert set(order) == {"a,b", "run_id", "late"} and order[2] == "late" and list(rows[0]) == order
+    assert [[r[c] for c in ("a,b", "run_id", "late")] for r in rows] == [['say "hi"', "7", ""], ["", "", " x\ny"], ["", "", ""]]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_answer_packages(spark, scale):
+    folder = data_dir(scale)
+    calls = Counter(r.run_id for r in _rows(spark, folder, "tool_calls"))
+    found = {}
+    for r in assistant.flatten_tool_results(spark, folder).select("*", F.map_keys("record").alias("keys")).orderBy("run_id", "seq", "record_no").collect():
+        rows, keys = found.setdefault(r.run_id, [0, []])
+        found[r.run_id] = [rows + 1, keys + [k for k in r.keys if k not in keys]]
+    stats = {r.run_id: r for r in assistant.run_stats(spark, folder).collect()}
+    got = exports.answer_packages(spark, folder).collect()
+    assert sorted(r.run_id for r in got) == sorted(stats)
+    for r in got:
+        rows, keys = found.get(r.run_id, [0, []])
+        n, run = calls[r.run_id], stats[r.run_id]
+        assert r.reply == f"{run.final_answer or ''}\n\n---\n*{run.iterations} iteration(s) | {n} tool call(s)*"
+        assert (r.calls, r.result_rows, r.result_columns) == (n, rows if n else None, keys if n else None)
+        assert r.chart in (None, "time series" if "order_month" in keys else "bars" if rows else "no data")
+    asked = {r.message_id: r for r in assistant.message_intent_flags(spark, folder).collect()}
+    for r in got:  # a wish in the message itself always counts
+        if r.message_id in asked:
+            assert r.report or not asked[r.message_id].wants_report
+            assert r.chart is not None or not asked[r.message_id].wants_chart or not r.calls
