@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import logs
+from strata.operators import evidence, logs
 from strata.plans.pipeline import run_store
 from strata.sources.tables import read_table
 
@@ -105,3 +105,7 @@ def merged_tool_results(spark: SparkSession, folder: str) -> DataFrame:
     columns = [r.key for r in logs.record_columns(flat).collect()]
     return logs.merged_tool_results(flat, columns)
 
+
+def answer_number_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of each accepted answer, and whether the question's tool results support them."""
+    return evidence.answer_number_check(run_stats(spark, folder), flatten_tool_results(spark, folder))
