@@ -1,11 +1,14 @@
 """Encoding into subword pieces with the N best segmentations, and exact decoding.
 
 A text is a lattice in which every vocabulary piece that matches at a place is an
-edge with the piece's score.  A forward Viterbi pass gives the best score from the
+edge with the piece's log-probability.  A forward Viterbi pass gives the best score from the
 start to every node.  These scores are exact estimates of what is left to gain for an
 A* search that walks backwards from the end, so the search takes up complete paths in
 falling order of score and never widens a path that isn't among the N best.
 
+A merging model orders its pieces by rank, which says nothing about how likely they
+are.  ``weigh`` therefore counts the pieces that the model itself makes of all texts.
+
 No piece reaches from a word into the space after it.  The lattice therefore falls
 into units, spaces followed by other characters, that are solved once for all their
 occurrences in a batch and put together again for each text.
@@ -15,20 +18,25 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.words import byte_values, chunks, range_hasher, text_buffers
 
+#: Added to each piece's count, so that a piece that no text shows can still be used.
+SMOOTHING = 0.1
 #: What a character outside the vocabulary costs beyond the worst piece.
 UNKNOWN_COST = 10.0
 PREFIX_BITS = 21
 _PREFIX_MASK = np.uint64((1 << PREFIX_BITS) - 1)
 #: Text bytes encoded at once: a unit that occurs again among them is solved once.
 BATCH_BYTES = 1_000_000
+#: Text bytes whose pieces are counted at once.
+COUNT_BYTES = 4_000_000
 
 
 @dataclass
@@ -42,6 +50,7 @@ class Vocabulary:
     longest: int
     byte_ids: np.ndarray
     texts: dict[int, bytes]
+    model: bytes  # the model's own file
 
     @staticmethod
     def load(model_file: str) -> Vocabulary:
@@ -66,7 +75,7 @@ class Vocabulary:
         ends = np.cumsum([len(b) for b in begins])
         prefixes = np.zeros(1 << PREFIX_BITS, bool)
         prefixes[range_hasher(byte_values(np.frombuffer(b"".join(begins), np.uint8)))(np.append(0, ends[:-1]), ends) & _PREFIX_MASK] = True
-        return Vocabulary(hashes[order], np.array(plain, np.int32)[order], np.array([model.get_score(i) for i in plain])[order], prefixes, int(size.max()), byte_ids, texts)
+        return Vocabulary(hashes[order], np.array(plain, np.int32)[order], np.array([model.get_score(i) for i in plain])[order], prefixes, int(size.max()), byte_ids, texts, model.serialized_model_proto())
 
     def decode(self, ids: list[int]) -> str:
         """The text whose segmentation ``ids`` is."""
@@ -242,6 +251,40 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list[t
     return out
 
 
+def _count_rows(model_file: bytes):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
+        total = np.zeros(model.get_piece_size())
+        for batch in chunks(batches, size=COUNT_BYTES):
+            data, cuts, _ = _units(batch.column("text"))
+            if not len(data):
+                continue
+            _, example, count = np.unique(range_hasher(byte_values(data))(cuts[:-1], cuts[1:]), return_index=True, return_counts=True)
+            raw = data.tobytes()
+            found = model.encode([raw[a + 1 : b].decode() for a, b in zip(cuts[example], cuts[example + 1])], num_threads=1)
+            found = [unit or [model.piece_to_id("▁")] for unit in found]  # a single space, which the model takes for an empty text
+            ids = np.fromiter((i for unit in found for i in unit), np.int64)
+            total += np.bincount(ids, np.repeat(count, [len(unit) for unit in found]), len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen].astype(np.int64))], ["piece", "count"])
+
+    return rows
+
+
+def weigh(docs: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
+    """The vocabulary with each piece's log-probability as its score.
+
+    The pieces that the model makes of every ``text`` are counted in Spark; one number
+    for each piece reaches the driver.  Without any text all pieces are equally likely.
+    """
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(_count_rows(vocabulary.model), "piece int, count long")
+    seen = dict(rows.groupBy("piece").agg(F.sum("count")).collect())
+    counts = np.array([seen.get(int(i), 0) for i in vocabulary.ids]) + SMOOTHING
+    return replace(vocabulary, scores=np.log(counts / counts.sum()))
+
+
 def _encoded_rows(vocabulary: Vocabulary, n_best: int, names: list[str]):
     edit = pa.struct([("at", pa.int32()), ("old", pa.int32()), ("new", pa.list_(pa.int32()))])
     other = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -106,6 +108,18 @@ def test_components(spark):
     assert got == {i: 0 for i in range(1, 41)} | {200: 100, 300: 100}
 
 
+def test_pieces_are_weighed_by_how_often_the_model_makes_them(spark, docs, texts):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = pieces.weigh(docs, pieces.Vocabulary.load(model_file))
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    own = Counter(i for _, text in texts for i in model.encode(text or "") or [model.piece_to_id("▁")])
+    counts = np.array([own[int(i)] for i in vocabulary.ids]) + pieces.SMOOTHING
+    assert np.allclose(vocabulary.scores, np.log(counts / counts.sum()))
+    nothing = pieces.weigh(docs.where("false"), vocabulary)
+    assert len(set(nothing.scores)) == 1
+    assert pieces.encode(docs.where("false"), nothing).count() == 0
+
+
 def test_pieces_are_the_best_and_decode(spark, docs, texts):
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     plain = {vocabulary.texts[int(i)]: s for i, s in zip(vocabulary.ids, vocabulary.scores)}
@@ -230,6 +244,25 @@ def test_main_text_keeps_what_stands_beside_the_longest_part(spark, body, want):
     assert extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).first().text == "\n\n".join(want)
 
 
+@pytest.mark.parametrize("body,want", [
+    (f"<h2>Head</h2><div class=body><p>{LONG}</p></div><p>The end.</p>", ["Head", LONG, "The end."]),
+    (f"<div class=body><p>{LONG}</p></div><p>&copy; 2024 A paper</p><h2>More</h2><div>Today</div>", [LONG]),
+    (f"<div class=body><p>{LONG}</p></div><p><a href=/>All news</a></p><p>Shown after links.</p>", [LONG]),
+    (f"<h1>Head</h1><p title=it's>{LONG}</p><p>It's over.</p>", ["Head", LONG, "It's over."]),
+    (f"<p data-id='related' data-class=ad>{LONG}</p><p ID=ad-1>Buy</p>", [LONG]),
+])
+def test_article_keeps_short_prose_beside_the_container(body, want):
+    blocks = extraction.read_blocks(f"<body>{body}</body>")
+    assert [b.text for b in extraction.article(blocks, extraction.best_container(blocks)[0])] == want
+
+
+@pytest.mark.parametrize("part", ["<p ", "<div>", "<!", "<!--", "</ul>", "<div class=ad>", "<script ", "<p a='", "<a =", "<textarea></textarea "])
+def test_broken_markup_is_read_in_linear_time(part):
+    start = time.process_time()
+    extraction.best_container(extraction.read_blocks(part * (500_000 // len(part))))
+    assert time.process_time() - start < 5
+
+
 def test_main_text_of_a_page_unlike_its_host(spark):
     usual = f"<div class=story><p>{LONG}</p></div>"
     other = f"<div class=story><p>Short.</p></div><div class=report><p>{LONG}</p></div>"
