@@ -67,8 +67,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as subword pieces."""
-    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """Encode each text as subword pieces, weighed by how often they occur in all texts; null and empty texts stay, as one piece."""
+    vocabulary = pieces.weigh(docs, pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)))
     return pieces.encode(docs, vocabulary, n_best=2).drop("text")
 
 
