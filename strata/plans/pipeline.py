@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import VALID_AMOUNT_RULE, valid_amount
-from strata.operators import approx, history, joins, layers, quality, rules, semantic, serving, trends
+from strata.operators import approx, history, identity, joins, layers, quality, rules, semantic, serving, trends
 from strata.session import shared_dir
 from strata.sources.tables import DIAMOND, GOLD, SILVER, LayeredStore, read_table
 
@@ -301,3 +301,16 @@ def customer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each customer's profile with the time span in which it held."""
     profiles, _ = raw_inputs(spark, folder)
     return history.customer_profile_history(profiles)
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer ids belong to one person, with each id's order rows and revenue."""
+    profiles, orders = raw_inputs(spark, folder)
+    store = run_store(spark)
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        path = store.path("work", f"identity_{name}")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return identity.customer_identity_groups(profiles, orders, layers.fct_orders(orders), keep)

@@ -311,6 +311,17 @@ current_orders AS (SELECT order_id, customer_id, amount, status, order_date, loa
 
 CURRENT_ORDERS_SQL = CURRENT_ORDERS_CTE_SQL + "SELECT * FROM current_orders"
 
+NET_REVENUE_SQL = CURRENT_ORDERS_CTE_SQL + """,
+refunded AS (
+  SELECT order_id, SUM(amount) AS refunded
+  FROM (SELECT DISTINCT refund_id, order_id, amount FROM order_refunds WHERE amount > 0) GROUP BY order_id
+)
+SELECT customer_id, strftime(order_date, '%Y-%m') AS order_month, COUNT(order_id) AS total_order_count,
+  round(SUM(amount), 2) AS total_order_amount, round(SUM(COALESCE(refunded, 0)), 2) AS refunded_amount,
+  round(SUM(amount) - SUM(COALESCE(refunded, 0)), 2) AS net_amount
+FROM current_orders LEFT JOIN refunded USING (order_id)
+GROUP BY ALL"""
+
 REVENUE_RESTATEMENT_SQL = CURRENT_ORDERS_CTE_SQL + """,
 both_sides AS (
   SELECT strftime(order_date, '%Y-%m') AS order_month, 1 AS p, amount AS pa, 0 AS c, 0.0 AS ca FROM fct

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.cleaning import valid_amount
-from strata.operators import joins, layers, requests, semantic, trends
+from strata.operators import joins, layers, refunds, requests, semantic, trends
 from strata.plans.pipeline import run_store
 from strata.sources.tables import (
     DIAMOND,
@@ -378,6 +378,22 @@ def revenue_restatement(spark: SparkSession, folder: str, root: str | None = Non
     return trends.revenue_restatement(published, drain_current_orders(spark, raw_order_feed(folder), store))
 
 
+def net_revenue_after_refunds(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each customer's monthly revenue net of refunds, published with the refunds that match no order set aside."""
+    store = _store(spark, root)
+    orders = drain_current_orders(spark, raw_order_feed(folder), store)
+    matched = store.materialize(
+        refunds.refunds_by_order(read_table(spark, folder, "order_refunds"), orders),
+        SILVER, "order_refunds", refunds.ORDER_REFUNDS_COMMENT,
+    )
+    store.materialize(
+        matched.where("not has_order").drop("customer_id", "order_month", "has_order"),
+        SILVER, "unmatched_refunds", refunds.UNMATCHED_REFUNDS_COMMENT,
+    )
+    net = refunds.customer_net_revenue(orders, matched)
+    return store.materialize(net, DIAMOND, "customer_net_revenue", refunds.NET_REVENUE_COMMENT, MONTH_PARTITION)
+
+
 def tool_requests_answered(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bring the published tables up to date, and answer every logged customer and regional request from them."""
     tables = refresh_layers(spark, _profiles(spark, folder), raw_order_feed(folder), _store(spark, root))

@@ -16,6 +16,7 @@ RAW_TABLES = (
     "tool_calls",
     "uploaded_files",
     "document_parts",
+    "order_refunds",
 )
 
 

@@ -46,6 +46,7 @@ CASES = [
     (pipeline.customer_retention_cohorts, sql.CUSTOMER_RETENTION_COHORTS_SQL),
     (refresh.current_orders_stream, sql.CURRENT_ORDERS_SQL),
     (refresh.revenue_restatement, sql.REVENUE_RESTATEMENT_SQL),
+    (refresh.net_revenue_after_refunds, sql.NET_REVENUE_SQL),
 ]
 
 
