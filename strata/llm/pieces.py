@@ -17,6 +17,8 @@ occurrences in a batch and put together again for each text.
 from __future__ import annotations
 
 import heapq
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -35,8 +37,9 @@ PREFIX_BITS = 21
 _PREFIX_MASK = np.uint64((1 << PREFIX_BITS) - 1)
 #: Text bytes encoded at once: a unit that occurs again among them is solved once.
 BATCH_BYTES = 1_000_000
-#: Text bytes whose pieces are counted at once.
-COUNT_BYTES = 4_000_000
+#: Distinct units that are counted before the model cuts them into pieces.
+COUNTED_UNITS = 100_000
+UNIT, UNIT_START = re.compile(" *[^ ]+| +"), re.compile("(?<! ) ")
 
 
 @dataclass
@@ -251,22 +254,39 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list[t
     return out
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A very long text in parts that begin where units do."""
+    at = 0
+    while at < len(text):
+        cut = UNIT_START.search(text, at + BATCH_BYTES)
+        to = cut.start() if cut else len(text)
+        yield text[at:to]
+        at = to
+
+
 def _count_rows(model_file: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-        total = np.zeros(model.get_piece_size())
-        for batch in chunks(batches, size=COUNT_BYTES):
-            data, cuts, _ = _units(batch.column("text"))
-            if not len(data):
-                continue
-            _, example, count = np.unique(range_hasher(byte_values(data))(cuts[:-1], cuts[1:]), return_index=True, return_counts=True)
-            raw = data.tobytes()
-            found = model.encode([raw[a + 1 : b].decode() for a, b in zip(cuts[example], cuts[example + 1])], num_threads=1)
-            found = [unit or [model.piece_to_id("▁")] for unit in found]  # a single space, which the model takes for an empty text
-            ids = np.fromiter((i for unit in found for i in unit), np.int64)
-            total += np.bincount(ids, np.repeat(count, [len(unit) for unit in found]), len(total))
+        total, units = np.zeros(model.get_piece_size()), Counter()
+
+        def count_pieces() -> None:
+            found = model.encode([unit[1:] for unit in units], num_threads=1)
+            # a single space is left as an empty text, of which the model makes nothing
+            ids = np.fromiter((i for unit in found for i in unit or [model.piece_to_id("▁")]), np.int64)
+            times = np.repeat(np.fromiter(units.values(), np.int64), [len(unit) or 1 for unit in found])
+            total[:] += np.bincount(ids, times, len(total))
+            units.clear()
+
+        for batch in chunks(batches, size=BATCH_BYTES):
+            for text in batch.column("text"):
+                for part in _parts(" " + (text.as_py() or "")):
+                    units.update(UNIT.findall(part))
+                    if len(units) > COUNTED_UNITS:
+                        count_pieces()
+        if units:
+            count_pieces()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen].astype(np.int64))], ["piece", "count"])
 
