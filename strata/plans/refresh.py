@@ -39,12 +39,13 @@ from strata.sources.tables import (
     SILVER,
     LayeredStore,
     read_table,
+    table_path,
 )
 from strata.streaming import orders as S
 
 log = logging.getLogger(__name__)
 
-ORDERS_FILE = "raw_order_transactions.parquet"
+ORDERS = "raw_order_transactions"
 
 FCT_SCHEMA = T.StructType(
     [
@@ -77,8 +78,9 @@ class OrderFeed:
 
 
 def raw_order_feed(folder: str) -> OrderFeed:
-    """The bronze order table of a raw-table folder, read as a stream."""
-    return OrderFeed(folder, ORDERS_FILE)
+    """The bronze order table of a raw-table folder, read as a stream; the table is one file or a folder of part files."""
+    parent, name = table_path(folder, ORDERS).rsplit("/", 1)
+    return OrderFeed(f"{parent}/{{{name}}}")  # streams take a single file only by a pattern
 
 
 def drain_fct_orders(spark: SparkSession, feed: OrderFeed, store: LayeredStore) -> DataFrame:
