@@ -16,6 +16,7 @@ ORDERS = [
 #: What each job returns in the named columns.
 EXPECTED = {
     refresh.current_orders_stream: ("order_id amount", [("O1", 10.0), ("O2", 30.0)]),
+    refresh.fct_orders_extended_stream_job: ("order_id amount country", [("O1", 10.0, "Japan"), ("O2", 30.0, "Japan")]),
 }
 
 
