@@ -19,6 +19,7 @@ EXPECTED = {
     refresh.fct_orders_extended_stream_job: ("order_id amount country", [("O1", 10.0, "Japan"), ("O2", 30.0, "Japan")]),
     refresh.daily_feed_volume_stream: ("input_rows kept_rows dropped_rows kept_amount", [(1, 1, 0, 10.0), (1, 1, 0, 30.0)]),
     refresh.fct_orders_stream_job: ("order_id amount", [("O1", 10.0), ("O2", 30.0)]),
+    adhoc.guarded_sql_execution: ("row_json error", [('{"total":40.0}', None)]),
 }
 
 
