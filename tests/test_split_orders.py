@@ -20,6 +20,7 @@ EXPECTED = {
     refresh.daily_feed_volume_stream: ("input_rows kept_rows dropped_rows kept_amount", [(1, 1, 0, 10.0), (1, 1, 0, 30.0)]),
     refresh.fct_orders_stream_job: ("order_id amount", [("O1", 10.0), ("O2", 30.0)]),
     adhoc.guarded_sql_execution: ("row_json error", [('{"total":40.0}', None)]),
+    refresh.layered_refresh: ("country total_order_count total_order_amount aov", [("Japan", 2, 40.0, 20.0)]),
 }
 
 
