@@ -21,6 +21,7 @@ EXPECTED = {
     refresh.fct_orders_stream_job: ("order_id amount", [("O1", 10.0), ("O2", 30.0)]),
     adhoc.guarded_sql_execution: ("row_json error", [('{"total":40.0}', None)]),
     refresh.layered_refresh: ("country total_order_count total_order_amount aov", [("Japan", 2, 40.0, 20.0)]),
+    refresh.net_revenue_after_refunds: ("total_order_count total_order_amount refunded_amount net_amount", [(2, 40.0, 4.0, 36.0)]),
 }
 
 
