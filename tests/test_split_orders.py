@@ -22,6 +22,7 @@ EXPECTED = {
     adhoc.guarded_sql_execution: ("row_json error", [('{"total":40.0}', None)]),
     refresh.layered_refresh: ("country total_order_count total_order_amount aov", [("Japan", 2, 40.0, 20.0)]),
     refresh.net_revenue_after_refunds: ("total_order_count total_order_amount refunded_amount net_amount", [(2, 40.0, 4.0, 36.0)]),
+    refresh.revenue_restatement: ("order_month published_rows published_amount current_rows current_amount", [("2025-01", 2, 40.0, 2, 40.0)]),
 }
 
 
