@@ -50,3 +50,9 @@ def test_orders_in_several_files(spark, folder, workdir, job):
     columns, expected = EXPECTED[job]
     rows = job(spark, folder) if job is adhoc.guarded_sql_execution else job(spark, folder, root=workdir)
     assert sorted(map(tuple, rows.select(*columns.split()).collect())) == expected
+
+
+def test_metrics_of_orders_in_several_files(spark, folder, workdir):
+    rows = refresh.semantic_model_metrics(spark, folder, root=workdir).where("table_name = 'sem_customer_transaction_summary' and dimension = 'country'")
+    assert {(r.member, r.metric): r.value for r in rows.collect()} == {
+        ("Japan", "total_order_count"): 2.0, ("Japan", "total_order_amount"): 40.0, ("Japan", "avg_order_value"): 20.0}
