@@ -24,6 +24,7 @@ EXPECTED = {
     refresh.net_revenue_after_refunds: ("total_order_count total_order_amount refunded_amount net_amount", [(2, 40.0, 4.0, 36.0)]),
     refresh.revenue_restatement: ("order_month published_rows published_amount current_rows current_amount", [("2025-01", 2, 40.0, 2, 40.0)]),
     refresh.stream_customer_monthly_stats: ("country customer_name total_order_count total_order_amount", [("Japan", "Ada", 2, 40.0)]),
+    refresh.tool_requests_answered: ("tool country order_month total_order_count total_order_amount", [("regional_aov", "Japan", "2025-01", 2, 40.0)]),
 }
 
 
