@@ -15,8 +15,10 @@ least ``percent`` / 100.  Candidates come from two kinds of posting:
 The boundary is the largest set size at which listing subsets costs no more than
 scanning lists.  Lists are scanned against their first member only, which gives
 clusters of documents that might link; within these, intersections are counted in
-blocks of bounded size and the exact threshold is applied.  Equal texts are joined
-once, by their first document.
+blocks of bounded size and the exact threshold is applied.  A cluster too large for
+one block is mostly a chain of documents that have little in common with each other,
+so it is compared by its lists' first members instead: two documents that link share
+a list, and thus its first member.  Equal texts are joined once, by their first document.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ SCAN_COST = 8
 _SPLITS, KINDS = 3, 4096
 #: Documents and bytes of text in one block of a comparison, on average at most.
 BLOCK_DOCS, BLOCK_BYTES = 2_000, 3_000_000
+#: Bytes of text whose n-grams are hashed at once, and rows of a comparison that are judged at once.
+CHUNK_BYTES, CHUNK_ROWS = 500_000, 256
 #: N-grams shared by more documents than this are counted by matrix product.
 HEAVY_LIST = 64
 
@@ -136,7 +140,7 @@ def gram_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
 
 def _sizes(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             sizes = pa.array([len(s) for s in gram_sets(batch.column("text"), length)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("_doc"), sizes], ["_doc", "n_shingles"])
 
@@ -145,7 +149,7 @@ def _sizes(length: int):
 
 def _posting_rows(length: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             keys, kinds = zip(*(postings(s, percent) for s in gram_sets(batch.column("text"), length)))
             docs = np.repeat(batch.column("_doc").to_numpy(), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(keys))), pa.array(docs), pa.array(np.concatenate(kinds))], ["key", "doc", "kind"])
@@ -155,10 +159,10 @@ def _posting_rows(length: int, percent: int):
 
 def _set_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             sets = gram_sets(batch.column("text"), length)
             grams = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), pa.array(signed(np.concatenate(sets))))
-            yield pa.RecordBatch.from_arrays([batch.column("_doc"), batch.column("cluster"), batch.column("parts"), grams], ["doc", "cluster", "parts", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("_doc"), batch.column("clusters"), grams], ["doc", "clusters", "grams"])
 
     return rows
 
@@ -207,8 +211,11 @@ def _links(percent: int):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         keep = count[inverse] > 1
         shared = overlaps(np.searchsorted(ids, owner[keep]), grams[keep], len(ids))
-        both = size[ids][:, None] + size[ids][None, :]
-        linked = 100 * shared.astype(np.int64) >= percent * (both - shared.astype(np.int64))
+        linked = np.zeros(shared.shape, bool)
+        for at in range(0, len(ids), CHUNK_ROWS):
+            some = shared[at : at + CHUNK_ROWS].astype(np.int64)
+            both = size[ids][at : at + CHUNK_ROWS, None] + size[ids][None, :]
+            linked[at : at + CHUNK_ROWS] = 100 * some >= percent * (both - some)
         np.fill_diagonal(linked, True)
         label = np.arange(len(ids))
         while True:
@@ -229,6 +236,27 @@ def _with_head(lists: DataFrame) -> DataFrame:
     return lists.withColumns({"head": F.min("doc").over(members), "last": F.max("doc").over(members)}).where("head <> last").drop("last")
 
 
+def _with_parts(members: DataFrame) -> DataFrame:
+    """Add ``parts``, the blocks that a cluster's documents are dealt to; clusters of one document go."""
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    clusters = members.groupBy("cluster").agg(parts.alias("parts"), F.count("*").alias("docs")).where("docs > 1")
+    return members.join(clusters.drop("docs"), "cluster")
+
+
+def comparisons(heads: DataFrame, likely: DataFrame, unique: DataFrame) -> DataFrame:
+    """The clusters in which each document is compared with others, as ``clusters`` beside the columns that identify it.
+
+    ``heads`` has documents with the first members of their lists, ``likely`` the
+    components of that graph, and ``unique`` one document for each text.
+    """
+    chained = likely.unionByName(likely.select(F.col("root").alias("node"), "root").distinct()).toDF("_doc", "cluster")
+    chained = written(_with_parts(chained.join(unique, "_doc")))
+    large = written(chained.where("parts > 1").select(*unique.columns))
+    around = heads.unionByName(heads.select(F.col("head").alias("doc"), "head").distinct()).toDF("_doc", "cluster")
+    members = chained.where("parts = 1").unionByName(_with_parts(around.join(large, "_doc")))
+    return members.groupBy("_doc", "_h1", "_h2").agg(F.collect_list(F.struct("cluster", "parts")).alias("clusters"))
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -251,15 +279,14 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     lists = docs.mapInArrow(_posting_rows(length, percent), "key long not null, doc long not null, kind long not null")
     shared = _with_head(lists).withColumn("keys", F.count("*").over(Window.partitionBy("doc", "kind")))
     shared = shared.where(F.col("keys") >= F.floor(F.col("kind") / KINDS)).select("key", "doc")
-    likely = components(_with_head(shared).where("doc <> head").select("doc", "head"))
+    heads = written(_with_head(shared).where("doc <> head").select("doc", "head").distinct())
+    likely = components(heads)
 
-    members = likely.unionByName(likely.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "_doc")
-    members = members.join(firsts.select(F.col("first").alias("_doc"), "_h1", "_h2"), "_doc")
-    parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
-    clusters = members.join(texts, ["_doc", "_h1", "_h2"]).groupBy("root").agg(parts.alias("parts"), F.count("*").alias("docs")).where("docs > 1")
-    members = written(members.join(clusters, "root").select("_doc", "_h1", "_h2", F.col("root").alias("cluster"), "parts"))
+    unique = texts.join(firsts, ["_h1", "_h2"]).where("_doc = first").drop("first", "any").distinct()
+    members = written(comparisons(heads, likely, unique))
     sets = only_likely(docs, members, "_doc").withColumns(dict(zip(("_h1", "_h2"), same_text))).join(members, ["_doc", "_h1", "_h2"]).mapInArrow(
-        _set_rows(length), "doc long, cluster long, parts int, grams array<long>")
+        _set_rows(length), "doc long, clusters array<struct<cluster:long,parts:int>>, grams array<long>")
+    sets = sets.withColumn("its", F.explode("clusters")).select("doc", "its.cluster", "its.parts", "grams")
 
     own = F.pmod(F.xxhash64("doc"), "parts")
     pairs = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -91,6 +91,15 @@ def test_near_duplicates(docs, texts, length, percent):
     assert jaccard.near_duplicates(docs, length, percent).count() == len(texts)
 
 
+def test_long_chains_are_not_compared_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 4)
+    heads = spark.range(1, 40).selectExpr("id as doc", "id - 1 as head")  # each document may link to the one before
+    unique = spark.range(40).selectExpr("id as _doc", "id as _h1", "0 as _h2", "10 as bytes")
+    clusters = {r["_doc"]: r["clusters"] for r in jaccard.comparisons(heads, heads.selectExpr("doc as node", "0L as root"), unique).collect()}
+    assert max(sum(c["parts"] for c in its) for its in clusters.values()) == 2
+    assert all({c["cluster"] for c in clusters[i]} & {c["cluster"] for c in clusters[i - 1]} for i in range(1, 40))
+
+
 def test_stages_tell_rows_apart_by_id_and_text(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(80)) for name in "abcd")
     schema = "doc_id long, text string, n_chars long"
