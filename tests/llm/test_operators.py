@@ -100,6 +100,12 @@ def test_long_chains_are_not_compared_as_a_whole(spark, monkeypatch):
     assert all({c["cluster"] for c in clusters[i]} & {c["cluster"] for c in clusters[i - 1]} for i in range(1, 40))
 
 
+def test_near_duplicates_in_small_blocks(docs, monkeypatch):
+    whole = {tuple(r) for r in jaccard.near_duplicates(docs, 1, 60).collect()}
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 2)
+    assert {tuple(r) for r in jaccard.near_duplicates(docs, 1, 60).collect()} == whole
+
+
 def test_stages_tell_rows_apart_by_id_and_text(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(80)) for name in "abcd")
     schema = "doc_id long, text string, n_chars long"
