@@ -6,6 +6,7 @@ import ast
 import csv
 import io
 import json
+import time
 from collections import Counter
 
 import pytest
@@ -279,6 +280,16 @@ def test_each_run_has_a_file_with_its_own_columns(spark, workdir):
     assert [[r[c] for c in ("a,b", "run_id", "late")] for r in rows] == [['say "hi"', "7", ""], ["", "", " x\ny"], ["", "", ""]]
 
 
+def test_many_result_files_take_little_time(spark, workdir):
+    """2,000 files took half a minute when each needed processes of its own."""
+    lines = spark.range(6000).selectExpr("id % 2000 as run_id", "id as seq", "cast(id as string) as line")
+    start = time.perf_counter()
+    exports.export_texts(lines, f"{workdir}/files", "run_id", ["seq"])
+    assert time.perf_counter() - start < 15
+    texts = {r.run_id: r.value for r in spark.read.text(f"{workdir}/files", wholetext=True).collect()}
+    assert texts == {i: f"{i}\n{i + 2000}\n{i + 4000}\n" for i in range(2000)}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_answer_packages(spark, scale):
     folder = data_dir(scale)
