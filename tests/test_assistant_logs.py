@@ -273,6 +273,7 @@ def test_each_run_has_a_file_with_its_own_columns(spark, workdir):
     files = spark.read.text(f"{workdir}/files", wholetext=True).collect()
     texts = {r.run_id: r.value for r in files}
     assert len(files) == 3 and texts[3] == "no data\n"
+    assert {r.run_id: r.text for r in exports.read_texts(calls.distinct(), f"{workdir}/files").collect()} == texts
     assert list(csv.reader(io.StringIO(texts[2]))) == [["only"], [""], ["z"]]
     rows = list(csv.DictReader(io.StringIO(texts[1])))
     order = {r.run_id: r.columns for r in columns.collect()}[1]
@@ -285,8 +286,8 @@ def test_many_result_files_take_little_time(spark, workdir):
     lines = spark.range(6000).selectExpr("id % 2000 as run_id", "id as seq", "cast(id as string) as line")
     start = time.perf_counter()
     exports.export_texts(lines, f"{workdir}/files", "run_id", ["seq"])
+    texts = {r.run_id: r.text for r in exports.read_texts(lines.select("run_id").distinct(), f"{workdir}/files").collect()}
     assert time.perf_counter() - start < 15
-    texts = {r.run_id: r.value for r in spark.read.text(f"{workdir}/files", wholetext=True).collect()}
     assert texts == {i: f"{i}\n{i + 2000}\n{i + 4000}\n" for i in range(2000)}
 
 
