@@ -80,8 +80,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes of each document, and when."""
-    return mixing.mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "positions")
+    """How many words the training mix takes of each document, when, and at which places in the order of training."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"))
+    return mixing.with_places(mixed.select("doc_id", "size", "source_size", "target", "taken", "positions"))
 
 
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:

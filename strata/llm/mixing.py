@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.graph import written
+
 #: Weights of the sources in code-point order, repeating, and their trends: the
 #: weight's factor at the start and at the end of training.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -98,3 +100,18 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     """One row for each use of a document, range-sorted by ``position``."""
     rows = mixed.withColumn("position", F.explode("positions")).drop("positions")
     return rows.orderBy("position", "doc_id")
+
+
+def with_places(mixed: DataFrame) -> DataFrame:
+    """Add ``places``: where each use of a document comes in the order of training, counted from 0 over all uses.
+
+    The uses are range-sorted; each sorted part numbers its own from where the parts
+    before it end.  All columns are written once on the way, so leave out the texts.
+    """
+    rows = written(mixed.drop("places").withColumn("_row", F.monotonically_increasing_id()))
+    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    uses = written(in_training_order(rows.select("_row", "doc_id", "positions")).select("_row", F.spark_partition_id().alias("_part"), within.alias("_at")))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = uses.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    places = uses.join(F.broadcast(parts), "_part").groupBy("_row").agg(F.array_sort(F.collect_list(F.col("_before") + F.col("_at"))).alias("places"))
+    return rows.join(places, "_row", "left").withColumn("places", F.coalesce("places", F.array().cast("array<long>"))).drop("_row")

@@ -200,6 +200,13 @@ def test_mix_meets_targets(docs, texts):
     assert order == sorted(order) and all(0 <= p <= 1 for p in order)
 
 
+def test_mix_gives_each_use_its_place_in_training(docs, texts):
+    rows = mixing.with_places(mixing.mix_sources(docs).select("doc_id", "positions")).collect()
+    uses = sorted((place, at) for r in rows for place, at in zip(r.places, r.positions, strict=True))
+    assert len(rows) == len(texts) and [place for place, _ in uses] == list(range(len(uses)))
+    assert [at for _, at in uses] == sorted(at for _, at in uses)
+
+
 def test_shards_are_gapless_and_even(spark, docs, texts):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "copy " * 20).otherwise(F.repeat(F.lit("ab"), (F.col("id") % 90).cast("int"))).alias("text"))
     for rows, shards_ in ((shards.assign_shards(many, 4).toPandas(), 4), (shards.assign_shards(docs, 4).toPandas(), 4)):
