@@ -282,7 +282,7 @@ def test_each_run_has_a_file_with_its_own_columns(spark, workdir):
 
 
 def test_many_result_files_take_little_time(spark, workdir):
-    """2,000 files took half a minute when each needed processes of its own."""
+    """1,000 files took 20 seconds when each needed processes of its own."""
     lines = spark.range(6000).selectExpr("id % 2000 as run_id", "id as seq", "cast(id as string) as line")
     start = time.perf_counter()
     exports.export_texts(lines, f"{workdir}/files", "run_id", ["seq"])
