@@ -21,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,16 @@ SMOOTHING = 0.1
 #: What a character outside the vocabulary costs beyond the worst piece.
 UNKNOWN_COST = 10.0
 PREFIX_BITS = 21
+#: Leading bits of a hash by which a piece is looked up, so that few pieces share them.
+PLACE_BITS = 18
 _PREFIX_MASK = np.uint64((1 << PREFIX_BITS) - 1)
 #: Text bytes encoded at once: a unit that occurs again among them is solved once.
 BATCH_BYTES = 1_000_000
 #: Distinct units that are counted before the model cuts them into pieces.
 COUNTED_UNITS = 100_000
-UNIT, UNIT_START = re.compile(" *[^ ]+| +"), re.compile("(?<! ) ")
+#: How far apart rounding can put two ways that are equally good.
+ROUNDING = 1e-6
+UNIT_START = re.compile("(?<! ) ")
 
 
 @dataclass
@@ -49,6 +54,8 @@ class Vocabulary:
     hashes: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
+    places: np.ndarray  # the first piece whose hash has these leading bits or greater ones
+    crowd: int  # pieces with the same leading bits, at most
     prefixes: np.ndarray  # marks, by the low bits of their hash, all beginnings of pieces
     longest: int
     byte_ids: np.ndarray
@@ -74,11 +81,24 @@ class Vocabulary:
         ends = np.cumsum(size)
         hashes = range_hasher(byte_values(np.frombuffer(b"".join(texts[i] for i in plain), np.uint8)))(ends - size, ends)
         order = np.argsort(hashes)
+        leading = np.bincount((hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64), minlength=1 << PLACE_BITS)
+        places = (np.cumsum(leading) - leading).astype(np.int32)
         begins = {texts[i][:n] for i in plain for n in range(1, len(texts[i]) + 1)}
         ends = np.cumsum([len(b) for b in begins])
         prefixes = np.zeros(1 << PREFIX_BITS, bool)
         prefixes[range_hasher(byte_values(np.frombuffer(b"".join(begins), np.uint8)))(np.append(0, ends[:-1]), ends) & _PREFIX_MASK] = True
-        return Vocabulary(hashes[order], np.array(plain, np.int32)[order], np.array([model.get_score(i) for i in plain])[order], prefixes, int(size.max()), byte_ids, texts, model.serialized_model_proto())
+        return Vocabulary(hashes[order], np.array(plain, np.int32)[order], np.array([model.get_score(i) for i in plain])[order], places, int(leading.max()), prefixes, int(size.max()), byte_ids, texts, model.serialized_model_proto())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are hashes of pieces, and where those pieces are."""
+        last = len(self.hashes) - 1
+        place = np.minimum(self.places[keys >> np.uint64(64 - PLACE_BITS)], last)
+        hit = self.hashes[place] == keys
+        for _ in range(1, self.crowd):
+            missed = np.flatnonzero(~hit)
+            place[missed] = np.minimum(place[missed] + 1, last)
+            hit[missed] = self.hashes[place[missed]] == keys[missed]
+        return hit, place[hit]
 
     def decode(self, ids: list[int]) -> str:
         """The text whose segmentation ``ids`` is."""
@@ -114,9 +134,8 @@ class Lattice:
             key = hasher(at, at + size)
             begun = vocabulary.prefixes[key & _PREFIX_MASK]
             at, key = at[begun], key[begun]
-            place = np.minimum(np.searchsorted(vocabulary.hashes, key), len(vocabulary.hashes) - 1)
-            hit = vocabulary.hashes[place] == key
-            found.append((at[hit], np.full(hit.sum(), size), vocabulary.ids[place[hit]], vocabulary.scores[place[hit]]))
+            hit, place = vocabulary.find(key)
+            found.append((at[hit], np.full(len(place), size), vocabulary.ids[place], vocabulary.scores[place]))
             unknown[at[hit & (wide[at] == size)]] = False
         rare = np.flatnonzero(unknown)
         found.append((rare, wide[rare], np.full(len(rare), -1, np.int32), np.full(len(rare), vocabulary.scores.min() - UNKNOWN_COST)))
@@ -168,7 +187,10 @@ class Lattice:
 
     def search(self, begin: int, end: int, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best paths from node ``begin`` to ``end`` as (score, edges), by A* from the end."""
-        heap: list[tuple] = [(-self.best[end], end, 0, 0.0, None)]
+        edge_at = self.edge_at[begin : end + 2].tolist()  # plain numbers, as each is used by itself
+        low, high = edge_at[0], edge_at[-1]
+        starts, scores, best = self.starts[low:high].tolist(), self.scores[low:high].tolist(), self.best[begin : end + 1].tolist()
+        heap: list[tuple] = [(-best[-1], end, 0, 0.0, None)]
         done, order = [], 0
         while heap and len(done) < count:
             _, node, _, behind, path = heapq.heappop(heap)
@@ -179,11 +201,11 @@ class Lattice:
                     path = path[1]
                 done.append((behind, tuple(edges)))
                 continue
-            for edge in range(self.edge_at[node], self.edge_at[node + 1]):
+            for edge in range(edge_at[node - begin], edge_at[node - begin + 1]):
                 order += 1
-                score, start = behind + self.scores[edge], int(self.starts[edge])
+                score, start = behind + scores[edge - low], starts[edge - low]
                 # of equally good ways, the one that is further along goes first
-                heapq.heappush(heap, (-round(score + self.best[start], 6), start, order, score, (edge, path)))
+                heapq.heappush(heap, (-round(score + best[start - begin], 6), start, order, score, (edge, path)))
         return done
 
 
@@ -218,7 +240,10 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list[t
 
     def spelled(unit: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of edges, unknown characters as bytes, and how many ids each edge has."""
-        ids, at = lattice.ids[edges], lattice.starts[edges] - unit
+        ids = lattice.ids[edges]
+        if ids.min(initial=0) >= 0:
+            return ids, np.ones(len(ids), np.int64)
+        at = lattice.starts[edges] - unit
         count = np.where(ids < 0, lattice.ends[edges] - lattice.starts[edges], 1)
         out = np.repeat(ids, count)
         rare = np.flatnonzero(out < 0)
@@ -246,6 +271,8 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list[t
         score = float(top[kinds].sum())
         gaps = gap[kinds]
         near = np.argpartition(gaps, min(n_best, len(gaps)) - 1)[:n_best] if n_best > 1 else []
+        if len(near) == n_best > 1:  # one unit fewer is enough, unless the last two are equally near
+            near = near[gaps[near] <= np.sort(gaps[near])[-2] + ROUNDING]
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for u in near:  # each further segmentation differs in some of these units
             more = [(loss, ((int(place[u]), int(lengths[u]), new),)) for loss, new in others(int(kinds[u]))]
@@ -272,17 +299,18 @@ def _count_rows(model_file: bytes):
         total, units = np.zeros(model.get_piece_size()), Counter()
 
         def count_pieces() -> None:
-            found = model.encode([unit[1:] for unit in units], num_threads=1)
-            # a single space is left as an empty text, of which the model makes nothing
-            ids = np.fromiter((i for unit in found for i in unit or [model.piece_to_id("▁")]), np.int64)
-            times = np.repeat(np.fromiter(units.values(), np.int64), [len(unit) or 1 for unit in found])
-            total[:] += np.bincount(ids, times, len(total))
+            found = model.encode(list(units), num_threads=1)
+            times, length = np.fromiter(units.values(), np.int64), np.fromiter(map(len, found), np.int64)
+            total[:] += np.bincount(np.fromiter(chain.from_iterable(found), np.int64), np.repeat(times, length), len(total))
+            # a single space is counted as an empty text, of which the model makes nothing
+            total[model.piece_to_id("▁")] += times[length == 0].sum()
             units.clear()
 
         for batch in chunks(batches, size=BATCH_BYTES):
             for text in batch.column("text"):
                 for part in _parts(" " + (text.as_py() or "")):
-                    units.update(UNIT.findall(part))
+                    # without their first space, which the model adds itself; most texts have single spaces only
+                    units.update((UNIT_START.split(part) if "  " in part else part.split(" "))[1:])
                     if len(units) > COUNTED_UNITS:
                         count_pieces()
         if units:

@@ -135,6 +135,15 @@ def test_pieces_are_weighed_by_how_often_the_model_makes_them(spark, docs, texts
     assert pieces.encode(docs.where("false"), nothing).count() == 0
 
 
+def test_pieces_are_found_by_their_hash():
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    none = np.array([0, 2**64 - 1], np.uint64)
+    keys = np.concatenate((none, vocabulary.hashes[::-1], vocabulary.hashes + np.uint64(1)))
+    hit, place = vocabulary.find(keys)
+    assert (hit == np.isin(keys, vocabulary.hashes)).all() and hit.sum() >= len(vocabulary.hashes) and vocabulary.crowd > 1
+    assert (vocabulary.hashes[place] == keys[hit]).all()
+
+
 def test_pieces_are_the_best_and_decode(spark, docs, texts):
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     plain = {vocabulary.texts[int(i)]: s for i, s in zip(vocabulary.ids, vocabulary.scores)}
