@@ -39,12 +39,14 @@ PREFIX_BITS = 21
 PLACE_BITS = 18
 _PREFIX_MASK = np.uint64((1 << PREFIX_BITS) - 1)
 #: Text bytes encoded at once: a unit that occurs again among them is solved once.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 500_000
 #: Distinct units that are counted before the model cuts them into pieces.
 COUNTED_UNITS = 100_000
 #: How far apart rounding can put two ways that are equally good.
 ROUNDING = 1e-6
 UNIT_START = re.compile("(?<! ) ")
+#: Bytes of a character by its first byte.
+_WIDTH = np.repeat(np.array([1, 2, 3, 4], np.int32), [0x80, 0x60, 0x10, 0x10])
 
 
 @dataclass
@@ -105,6 +107,31 @@ class Vocabulary:
         return b"".join(self.texts[i] for i in ids)[1:].decode()
 
 
+def _matches(data: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each byte's unit, and start, size, id and score of all pieces that match, ordered by where they end."""
+    unit = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+    room = first[1:].astype(np.int32)[unit] - np.arange(len(data), dtype=np.int32)
+    hasher, unknown = range_hasher(byte_values(data)), data & 0xC0 != 0x80
+    at, found = np.flatnonzero(unknown).astype(np.int32), []
+    for size in range(1, vocabulary.longest + 1):
+        at = at[room[at] >= size]
+        if not len(at):
+            break
+        key = hasher(at, at + size)
+        begun = vocabulary.prefixes[key & _PREFIX_MASK]
+        at, key = at[begun], key[begun]
+        hit, place = vocabulary.find(key)
+        found.append((at[hit], np.full(len(place), size, np.int32), vocabulary.ids[place], vocabulary.scores[place]))
+        unknown[at[hit & (_WIDTH[data[at]] == size)]] = False
+    rare = np.flatnonzero(unknown).astype(np.int32)
+    found.append((rare, _WIDTH[data[rare]], np.full(len(rare), -1, np.int32), np.full(len(rare), vocabulary.scores.min() - UNKNOWN_COST)))
+    del hasher, room, unknown  # large, and not needed for sorting
+    starts, sizes, ids, scores = (np.concatenate(x) for x in zip(*found))
+    found.clear()
+    order = np.argsort((starts + sizes) * np.int64(32) - np.minimum(sizes, 31), kind="stable")  # merges the runs of each size
+    return unit, starts[order], sizes[order], ids[order], scores[order]
+
+
 @dataclass
 class Lattice:
     """Edges of many units side by side, ordered by the node where they end, and the best way to each node."""
@@ -121,34 +148,14 @@ class Lattice:
     def build(data: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> Lattice:
         """``data`` holds the units' bytes; unit i is ``data[first[i]:first[i + 1]]``.  Node j lies before byte j of
         its unit plus the unit's number, so that each unit has an end of its own."""
-        unit = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        room = first[1:][unit] - np.arange(len(data))
-        hasher, lead = range_hasher(byte_values(data)), data & 0xC0 != 0x80
-        wide = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
-        at, found = np.flatnonzero(lead), []
-        unknown = lead.copy()
-        for size in range(1, vocabulary.longest + 1):
-            at = at[room[at] >= size]
-            if not len(at):
-                break
-            key = hasher(at, at + size)
-            begun = vocabulary.prefixes[key & _PREFIX_MASK]
-            at, key = at[begun], key[begun]
-            hit, place = vocabulary.find(key)
-            found.append((at[hit], np.full(len(place), size), vocabulary.ids[place], vocabulary.scores[place]))
-            unknown[at[hit & (wide[at] == size)]] = False
-        rare = np.flatnonzero(unknown)
-        found.append((rare, wide[rare], np.full(len(rare), -1, np.int32), np.full(len(rare), vocabulary.scores.min() - UNKNOWN_COST)))
-        starts, sizes, ids, scores = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort((starts + sizes) * 32 - np.minimum(sizes, 31), kind="stable")  # merges the runs of each size
-        starts, sizes, ids, scores = starts[order], sizes[order], ids[order], scores[order]
+        unit, starts, sizes, ids, scores = _matches(data, first, vocabulary)
         depth = starts + sizes - first[unit[starts]]
         starts = starts + unit[starts]
         ends = starts + sizes
 
         nodes = len(data) + len(first) - 1
         edge_at = np.concatenate(([0], np.cumsum(np.bincount(ends, minlength=nodes))))
-        best, back = np.full(nodes, -np.inf), np.full(nodes, -1)
+        best, back = np.full(nodes, -np.inf), np.full(nodes, -1, np.int32)
         zero = first[:-1] + np.arange(len(first) - 1)
         best[zero] = 0
         if len(data) < 2**15 or depth.max(initial=0) < 2**15:

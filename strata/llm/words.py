@@ -25,7 +25,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 #: Text bytes hashed at once; one longer text is still hashed whole.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 
 class Words(NamedTuple):
@@ -51,7 +51,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(n, CHUNK_BYTES) * 5 // 4  # the next texts may be a little longer
         both = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             p = np.full(size, base, np.uint64)

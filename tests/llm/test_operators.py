@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -170,6 +171,20 @@ def test_pieces_are_the_best_and_decode(spark, docs, texts):
     assert len(rows) == len(texts) and all(r.decoded == (r.text or "") for r in rows)
 
 
+def test_encoding_takes_little_memory():
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(200_000)]  # made up, so that few occur twice
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(words[i : i + 500]) for i in range(0, len(words), 500)]})
+    tracemalloc.start()
+    try:
+        encoded = sum(len(b) for b in pieces._encoded_rows(vocabulary, 2, ["text"])(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert encoded == len(batch) and peak < 130_000_000
+
+
 def test_quality_rule_counts(docs, texts):
     got = Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rules.apply_rules(docs).collect())
     want = Counter()
